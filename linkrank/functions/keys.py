@@ -47,30 +47,23 @@ def bucket_of(c: Column, n: int) -> Column:
     return F.pmod(F.hash(c), F.lit(n)).cast("int")
 
 
-def decode_dictionary(edges: DataFrame, id_cols: list[str], keys: list[str],
-                      group_cols: list[str]) -> DataFrame:
-    """Map each key to its id string: ``(*group_cols, *keys, id)``.
+def decode_dictionary(edges: DataFrame, id_cols: list[str], keys: list[str]) -> DataFrame:
+    """Map each key to its id: ``(*keys, id)``, from the ids in ``id_cols`` of ``edges``.
 
-    Built from the ids of ``id_cols`` in ``edges``; partial aggregation keeps
-    the shuffle near the number of distinct ids. Two different strings under
-    one key stop the job with an error instead of merging two vertices.
+    The sets are built with hash-based partial aggregation, so the shuffle
+    stays near the number of distinct ids. Two different strings under one
+    key stop the job with an error instead of merging two vertices.
     """
     dtype = edges.schema[id_cols[0]].dataType
-    sides = []
-    for c in id_cols:
-        parts = key_parts(dtype, F.col(c))
-        sides.append(edges.select(*[F.col(g) for g in group_cols],
-                                  *[p.alias(k) for p, k in zip(parts, keys)],
-                                  F.col(c).alias("id")))
-    ids = sides[0]
-    for s in sides[1:]:
-        ids = ids.unionByName(s)
+    sides = [F.struct(*[p.alias(k) for p, k in zip(key_parts(dtype, F.col(c)), keys)],
+                      F.col(c).alias("id"))
+             for c in id_cols]
+    ids = edges.select(F.explode(F.array(*sides)).alias("e")).select("e.*")
     grouped = (ids.where(F.col("id").isNotNull())
-               .groupBy(*group_cols, *keys)
-               .agg(F.min("id").alias("lo"), F.max("id").alias("hi")))
+               .groupBy(*keys).agg(F.collect_set("id").alias("ids")))
     return grouped.select(
-        *group_cols, *keys,
-        F.when(F.col("lo") == F.col("hi"), F.col("lo"))
-         .otherwise(F.raise_error(F.concat(F.lit("vertex key collision between "),
-                                           F.col("lo"), F.lit(" and "), F.col("hi"))))
+        *keys,
+        F.when(F.size("ids") == 1, F.col("ids")[0])
+         .otherwise(F.raise_error(F.concat(F.lit("vertex key collision among "),
+                                           F.array_join(F.col("ids"), " | "))))
          .cast("string").alias("id"))

@@ -52,9 +52,18 @@ DECIMAL_PATTERN = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
 PAGE_LINK_PREDICATE = "<http://kb.example.net/ontology/pageLink>"
 
 
-def split_pieces(value: Column) -> Column:
-    """Split a line on runs of white space, keeping empty first and last pieces."""
-    return F.split(value, WS_RUN, -1)
+# Only pieces 1 to 3, and whether a line has fewer than three, matter; with
+# at most four pieces the split stops before a long literal tail.
+MAX_PIECES = 4
+
+
+def split_pieces(value: Column, limit: int = MAX_PIECES) -> Column:
+    """Split a line on runs of white space, keeping empty first and last pieces.
+
+    At most ``limit`` pieces are made (the last holds the rest of the line), so
+    the piece count is exact below ``limit``. ``limit=-1`` splits fully.
+    """
+    return F.split(value, WS_RUN, limit)
 
 
 def piece(parts: Column, position: int) -> Column:

@@ -23,7 +23,7 @@ How it runs on Spark
   the per-round join moves no link rows: the only shuffle of a round is the
   contributions' (after map-side partial sums).
 * Hub sources, whose out-edges would overload one partition (more than half
-  a partition's fair share), are split off. Their edges stay spread by
+  a partition's fair share, and at least ``hub_min_edges``), are split off. Their edges stay spread by
   (source, target) and meet their ranks through a broadcast of at most
   ``2 * partitions`` rows: a size bound that holds by construction, since
   hub degrees sum to at most the edge count.
@@ -51,7 +51,7 @@ ROUNDS = 10
 class RankGraph:
     """A link table prepared for ranking; loop-invariant and cached."""
 
-    edges: DataFrame          # the caller's edges (used again only to decode ids)
+    edges: DataFrame          # where ids are read back from (the caller's edges or ``ids``)
     src: str
     dst: str
     group: list[str]          # columns that partition the graph into independent graphs
@@ -73,9 +73,23 @@ class RankGraph:
                 df.unpersist()
 
 
+HUB_MIN_EDGES = 1_000_000
+
+
 def prepare(edges: DataFrame, src: str = "src", dst: str = "dst", by: Sequence[str] = (),
-            distinct: bool = False, partitions: int | None = None) -> RankGraph:
-    """Fold, weight, split and cache the links of ``edges`` for the rank loop."""
+            distinct: bool = False, partitions: int | None = None,
+            hub_min_edges: int = HUB_MIN_EDGES, ids: DataFrame | None = None) -> RankGraph:
+    """Fold, weight, split and cache the links of ``edges`` for the rank loop.
+
+    A source is a hub when its out-edges exceed half a partition's fair share
+    (``total / (2 * partitions)``) and also ``hub_min_edges``; below that a
+    hub's edges are cheap enough for one task and splitting would only add a
+    small job per round.
+
+    ``ids`` optionally names another DataFrame with the same ``src``/``dst``
+    columns to read string ids back from; any table with the same set of ids
+    will do, such as the edges before de-duplication, which saves a shuffle.
+    """
     spark = edges.sparkSession
     n = partitions or default_partitions(spark)
     group = list(by)
@@ -98,7 +112,7 @@ def prepare(edges: DataFrame, src: str = "src", dst: str = "dst", by: Sequence[s
 
     stats = degrees.agg(F.sum("deg").alias("total"), F.max("deg").alias("top")).first()
     total, top = (stats["total"] or 0), (stats["top"] or 0)
-    threshold = total / (2.0 * n)
+    threshold = max(total / (2.0 * n), float(hub_min_edges))
 
     weight = ((F.lit(1.0) if distinct else F.col("n").cast("double")) / F.col("deg")).alias("w")
     cols = [*group, *s, *d]
@@ -124,7 +138,7 @@ def prepare(edges: DataFrame, src: str = "src", dst: str = "dst", by: Sequence[s
     if hot is not None:
         hot.count()
     pairs.unpersist()
-    return RankGraph(edges=edges, src=src, dst=dst, group=group, s=s, d=d, v=v, partitions=n,
+    return RankGraph(edges=edges if ids is None else ids, src=src, dst=dst, group=group, s=s, d=d, v=v, partitions=n,
                      distinct=distinct, pairs=pairs, degrees=degrees, cold=cold, hot=hot,
                      hot_keys=hot_keys, integral=is_integral(dtype))
 
@@ -139,29 +153,48 @@ def initial(g: RankGraph) -> DataFrame:
                             F.lit(1.0).alias("rank"))
 
 
-def contributions(g: RankGraph, ranks: DataFrame) -> DataFrame:
-    """``(*group, *d, c)``: each live edge's share ``rank * w`` of its source's rank."""
+def hub_ranks(g: RankGraph, ranks: DataFrame) -> DataFrame | None:
+    """The ranks of the hub sources as a small local table, or None without hubs.
+
+    There are at most ``2 * partitions`` hubs, so this is a bounded table: it
+    is gathered once per round and broadcast to the hub edges, which keeps
+    each round's plan referring to the previous ranks only once.
+    """
+    if g.hot is None:
+        return None
+    rows = ranks.join(F.broadcast(g.hot_keys), [*g.group, *g.v], "left_semi").collect()
+    return ranks.sparkSession.createDataFrame(rows, schema=ranks.schema)
+
+
+def initial_hub_ranks(g: RankGraph) -> DataFrame | None:
+    if g.hot is None:
+        return None
+    return g.hot_keys.withColumn("rank", F.lit(1.0))
+
+
+def contributions(g: RankGraph, ranks: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
+    """``(*group, *d, c)``: each live edge's share ``rank * w`` of its source's rank.
+
+    ``hubs`` holds the current ranks of the hub sources (see :func:`hub_ranks`).
+    """
     on = [*g.group, *g.s]
     keyed = ranks.select(*g.group, *[F.col(a).alias(b) for a, b in zip(g.v, g.s)], "rank")
     # A sort-merge join against the cached, pre-sorted, co-partitioned link
     # table: no link row moves and only the ranks are sorted. (Left to itself
     # the planner would broadcast a small link table every round.)
-    parts = [g.cold.hint("merge").join(keyed, on).select(*g.group, *g.d, (F.col("rank") * F.col("w")).alias("c"))]
+    out = g.cold.hint("merge").join(keyed, on).select(
+        *g.group, *g.d, (F.col("rank") * F.col("w")).alias("c"))
     if g.hot is not None:
-        hub_ranks = keyed.join(F.broadcast(g.hot_keys.select(
-            *g.group, *[F.col(a).alias(b) for a, b in zip(g.v, g.s)])), on, "left_semi")
-        parts.append(g.hot.join(F.broadcast(hub_ranks), on)
-                     .select(*g.group, *g.d, (F.col("rank") * F.col("w")).alias("c")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        hub_keyed = hubs.select(*g.group, *[F.col(a).alias(b) for a, b in zip(g.v, g.s)], "rank")
+        out = out.unionByName(g.hot.join(F.broadcast(hub_keyed), on).select(
+            *g.group, *g.d, (F.col("rank") * F.col("w")).alias("c")))
     return out
 
 
-def step(g: RankGraph, ranks: DataFrame, damping: float | str = DAMPING,
-         reset: float | str = RESET) -> DataFrame:
+def step(g: RankGraph, ranks: DataFrame, hubs: DataFrame | None = None,
+         damping: float | str = DAMPING, reset: float | str = RESET) -> DataFrame:
     """One synchronous round: contributions summed per target, then damped."""
-    totals = contributions(g, ranks).groupBy(*g.group, *g.d).agg(F.sum("c").alias("total"))
+    totals = contributions(g, ranks, hubs).groupBy(*g.group, *g.d).agg(F.sum("c").alias("total"))
     return totals.select(*g.group, *[F.col(a).alias(b) for a, b in zip(g.d, g.v)],
                          (F.col("total") * _param(damping) + _param(reset)).alias("rank"))
 
@@ -172,12 +205,57 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def decode(g: RankGraph, ranks: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Turn ``(*extra, *group, *v, rank)`` back into ``(*extra, *group, id, rank)``."""
+def decode(g: RankGraph, ranks: DataFrame, extra: Sequence[str] = (),
+           sources: bool = False) -> DataFrame:
+    """Turn ``(*extra, *group, *v, rank)`` back into ``(*extra, *group, id, rank)``.
+
+    Vertices ranked after round 0 are all targets of edges, so only target ids
+    are read back unless ``sources`` asks for round-0 ranks too.
+    """
     if g.integral:
         return ranks.select(*extra, *g.group, F.col(g.v[0]).alias("id"), "rank")
-    ids = decode_dictionary(g.edges, [g.src, g.dst], g.v, g.group)
-    return ranks.join(ids, [*g.group, *g.v]).select(*extra, *g.group, "id", "rank")
+    # One dictionary for all groups: a key stands for the same id everywhere.
+    cols = [g.src, g.dst] if sources else [g.dst]
+    ids = decode_dictionary(g.edges, cols, g.v)
+    return ranks.join(ids, g.v).select(*extra, *g.group, "id", "rank")
+
+
+class _Rounds:
+    """Runs rounds one after another, keeping plans short.
+
+    Without hubs, rounds are chained lazily and checkpointed every few rounds.
+    With hubs, each round's ranks are cached and the hub ranks gathered, so the
+    next round refers to the previous ranks once. At most the two newest
+    cached rank tables are kept.
+    """
+
+    def __init__(self, g: RankGraph, damping, reset, checkpoint_every: int, hold: bool = False):
+        self.g, self.damping, self.reset = g, damping, reset
+        self.every, self.hold = checkpoint_every, hold
+        self.ranks = initial(g)
+        self.hubs = initial_hub_ranks(g)
+        self.t = 0
+        self._held: list[DataFrame] = []
+
+    def advance(self, checkpoint: bool = False) -> DataFrame:
+        self.t += 1
+        nxt = step(self.g, self.ranks, self.hubs, self.damping, self.reset)
+        if checkpoint or self.t % self.every == 0:
+            nxt = materialize(nxt)
+        elif self.g.hot is not None or self.hold:
+            nxt = nxt.persist()
+            self._held.append(nxt)
+        if self.g.hot is not None:
+            self.hubs = hub_ranks(self.g, nxt)
+        self.ranks = nxt
+        while len(self._held) > 2:
+            self._held.pop(0).unpersist()
+        return nxt
+
+    def release(self) -> None:
+        for df in self._held:
+            df.unpersist()
+        self._held = []
 
 
 def iterate(g: RankGraph, rounds: int = ROUNDS, damping: float | str = DAMPING,
@@ -185,26 +263,26 @@ def iterate(g: RankGraph, rounds: int = ROUNDS, damping: float | str = DAMPING,
             keep_rounds: bool = False) -> tuple[DataFrame, list[DataFrame]]:
     """Run ``rounds`` rounds; return the final keyed ranks (checkpointed) and,
     if asked, every round's keyed ranks."""
-    ranks = initial(g)
+    r = _Rounds(g, damping, reset, checkpoint_every)
     history = []
     if keep_rounds:
-        ranks = materialize(ranks)
-        history.append(ranks)
+        r.ranks = materialize(r.ranks)
+        history.append(r.ranks)
     for t in range(1, rounds + 1):
-        ranks = step(g, ranks, damping, reset)
-        if keep_rounds or t % checkpoint_every == 0 or t == rounds:
-            ranks = materialize(ranks)
-            if keep_rounds:
-                history.append(ranks)
+        ranks = r.advance(checkpoint=keep_rounds or t == rounds)
+        if keep_rounds:
+            history.append(ranks)
     if rounds == 0 and not keep_rounds:
-        ranks = materialize(ranks)
-    return ranks, history
+        r.ranks = materialize(r.ranks)
+    r.release()
+    return r.ranks, history
 
 
 def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float | str = DAMPING,
              reset: float | str = RESET, distinct: bool = False, partitions: int | None = None,
              by: Sequence[str] = (), src: str = "src", dst: str = "dst",
-             checkpoint_every: int = 5) -> DataFrame:
+             checkpoint_every: int = 5, hub_min_edges: int = HUB_MIN_EDGES,
+             ids: DataFrame | None = None) -> DataFrame:
     """Ranks after ``rounds`` rounds: ``(*by, id, rank)``, one row per ranked vertex.
 
     ``distinct`` ranks the set of links instead of the bag. ``by`` names columns
@@ -214,51 +292,53 @@ def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float | str = DAMP
     defaults to ``spark.sql.shuffle.partitions`` so that each round's
     aggregation lands in the link table's layout.
     """
-    g = prepare(edges, src, dst, by, distinct, partitions)
+    g = prepare(edges, src, dst, by, distinct, partitions, hub_min_edges, ids)
     ranks, _ = iterate(g, rounds, damping, reset, checkpoint_every)
     g.release()
-    return decode(g, ranks)
+    return decode(g, ranks, sources=rounds == 0)
 
 
 def pagerank_by_round(edges: DataFrame, rounds: int = ROUNDS, damping: float | str = DAMPING,
                       reset: float | str = RESET, distinct: bool = False,
                       partitions: int | None = None, by: Sequence[str] = (),
-                      src: str = "src", dst: str = "dst") -> DataFrame:
+                      src: str = "src", dst: str = "dst",
+                      hub_min_edges: int = HUB_MIN_EDGES,
+                      ids: DataFrame | None = None) -> DataFrame:
     """Every round's ranks, round 0 included: ``(round, *by, id, rank)``."""
-    g = prepare(edges, src, dst, by, distinct, partitions)
+    g = prepare(edges, src, dst, by, distinct, partitions, hub_min_edges, ids)
     _, history = iterate(g, rounds, damping, reset, keep_rounds=True)
     g.release()
     stacked = None
     for t, r in enumerate(history):
         part = r.select(F.lit(t).cast("int").alias("round"), *r.columns)
         stacked = part if stacked is None else stacked.unionByName(part)
-    return decode(g, stacked, extra=("round",))
+    return decode(g, stacked, extra=("round",), sources=True)
 
 
 def pagerank_until_converged(edges: DataFrame, tolerance: float = 1e-10, max_rounds: int = 300,
                              damping: float = DAMPING, reset: float = RESET,
                              distinct: bool = False, partitions: int | None = None,
                              src: str = "src", dst: str = "dst",
-                             checkpoint_every: int = 10) -> DataFrame:
+                             checkpoint_every: int = 10,
+                             hub_min_edges: int = HUB_MIN_EDGES,
+                             ids: DataFrame | None = None) -> DataFrame:
     """Run the rule until a round keeps the same ranked set and moves no rank by
     ``tolerance`` or more (or ``max_rounds``): ``(id, rank, rounds)``."""
-    g = prepare(edges, src, dst, (), distinct, partitions)
-    previous = materialize(initial(g))
-    done = 0
-    for t in range(1, max_rounds + 1):
-        current = step(g, previous, damping, reset)
-        current = materialize(current) if t % checkpoint_every == 0 else current.persist()
+    g = prepare(edges, src, dst, (), distinct, partitions, hub_min_edges, ids)
+    r = _Rounds(g, damping, reset, checkpoint_every, hold=True)
+    previous = r.ranks = materialize(r.ranks)
+    for _ in range(max_rounds):
+        current = r.advance()
         moved = (previous.withColumnRenamed("rank", "old")
                  .join(current, g.v, "full_outer")
                  .agg(F.count_if(F.col("old").isNull() | F.col("rank").isNull()
                                  | (F.abs(F.col("rank") - F.col("old")) >= F.lit(tolerance)))
                       .alias("moved"))
                  .first()["moved"])
-        previous.unpersist()
         previous = current
-        done = t
         if moved == 0:
             break
     final = materialize(previous)
+    r.release()
     g.release()
-    return decode(g, final).withColumn("rounds", F.lit(done).cast("int"))
+    return decode(g, final).withColumn("rounds", F.lit(r.t).cast("int"))

@@ -15,11 +15,18 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "linkrank", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Return a session tuned for the rank jobs (AQE on, UTC, no UI)."""
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
+    """Return a session tuned for the rank jobs (AQE on, UTC, no UI).
+
+    In local mode every task runs inside the driver, so ``driver_memory`` is
+    the memory of the whole engine there.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (builder
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")

@@ -29,8 +29,21 @@ def read_lines_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer parts than the cluster has cores.
+
+    Splitting lines is CPU work; a small table stored as one row group would
+    otherwise be parsed by a single task. Large inputs arrive in many splits
+    and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_line_table(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, LINE_TABLE)
+    return spread(read_table(spark, base, LINE_TABLE))
 
 
 def _check_mode(on_malformed: str) -> None:
@@ -79,10 +92,12 @@ def dedupe_lines(df: DataFrame) -> DataFrame:
 
 
 def extract_edges(lines: DataFrame, on_malformed: str = FAIL,
-                  keep: tuple[str, ...] = ()) -> DataFrame:
+                  keep: tuple[str, ...] = (), dedupe: bool = True) -> DataFrame:
     """``(line_id, src, dst, *keep)``: one edge per distinct line with three pieces.
 
     ``keep`` names extra line columns to carry along (``dump_id``, ``loaded_at``...).
+    ``dedupe=False`` keeps redelivered copies; that is enough wherever only the
+    set of ids matters (mapping keys back to ids) and saves a shuffle.
     """
     parsed = parse_lines(lines, on_malformed)
     cols = [c for c in ("line_id",) if c in lines.columns]
@@ -90,7 +105,7 @@ def extract_edges(lines: DataFrame, on_malformed: str = FAIL,
                         text.piece(F.col("parts"), 1).alias("src"),
                         text.piece(F.col("parts"), 3).alias("dst"),
                         *keep)
-    return dedupe_lines(out)
+    return dedupe_lines(out) if dedupe else out
 
 
 def extract_statements(lines: DataFrame, on_malformed: str = FAIL,
