@@ -224,9 +224,11 @@ class _Rounds:
     """Runs rounds one after another, keeping plans short.
 
     Without hubs, rounds are chained lazily and checkpointed every few rounds.
-    With hubs, each round's ranks are cached and the hub ranks gathered, so the
-    next round refers to the previous ranks once. At most the two newest
-    cached rank tables are kept.
+    When every round must be materialised (hubs, whose ranks are gathered
+    after each round, or a caller that inspects each round), every round is
+    checkpointed: the next plan then starts from a plain leaf. (Caching each
+    round instead would nest each round's adaptive plan in the next, and
+    describing such plans costs twice as much with every round.)
     """
 
     def __init__(self, g: RankGraph, damping, reset, checkpoint_every: int, hold: bool = False):
@@ -235,28 +237,17 @@ class _Rounds:
         self.ranks = initial(g)
         self.hubs = initial_hub_ranks(g)
         self.t = 0
-        self._held: list[DataFrame] = []
 
     def advance(self, checkpoint: bool = False) -> DataFrame:
         self.t += 1
         nxt = step(self.g, self.ranks, self.hubs, self.damping, self.reset)
-        if checkpoint or self.t % self.every == 0:
+        if checkpoint or self.hold or self.g.hot is not None or self.t % self.every == 0:
             nxt = materialize(nxt)
-        elif self.g.hot is not None or self.hold:
-            nxt = nxt.persist()
-            self._held.append(nxt)
         if self.g.hot is not None:
             self.hubs = hub_ranks(self.g, nxt)
         self.ranks = nxt
-        while len(self._held) > 2:
-            self._held.pop(0).unpersist()
         return nxt
 
-    def release(self) -> None:
-        for df in self._held:
-            df.unpersist()
-        self._held = []
-
 
 def iterate(g: RankGraph, rounds: int = ROUNDS, damping: float | str = DAMPING,
             reset: float | str = RESET, checkpoint_every: int = 5,
@@ -274,7 +265,6 @@ def iterate(g: RankGraph, rounds: int = ROUNDS, damping: float | str = DAMPING,
             history.append(ranks)
     if rounds == 0 and not keep_rounds:
         r.ranks = materialize(r.ranks)
-    r.release()
     return r.ranks, history
 
 
@@ -339,6 +329,5 @@ def pagerank_until_converged(edges: DataFrame, tolerance: float = 1e-10, max_rou
         if moved == 0:
             break
     final = materialize(previous)
-    r.release()
     g.release()
     return decode(g, final).withColumn("rounds", F.lit(r.t).cast("int"))
