@@ -331,3 +331,55 @@ def pagerank_until_converged(edges: DataFrame, tolerance: float = 1e-10, max_rou
     final = materialize(previous)
     g.release()
     return decode(g, final).withColumn("rounds", F.lit(r.t).cast("int"))
+
+
+def _last_recorded_round(spark, state: str) -> int:
+    """The last round whose ranks are fully recorded under ``state``, or -1."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        marks = spark.read.schema("finished int").json(f"{state}/progress")
+        last = marks.agg(F.max("finished")).first()[0]
+    except AnalysisException:
+        return -1
+    return -1 if last is None else int(last)
+
+
+def _record_round(spark, state: str, t: int, ranks: DataFrame) -> DataFrame:
+    path = f"{state}/ranks/round={t:05d}"
+    ranks.write.mode("overwrite").parquet(path)
+    # The progress mark is written only after the ranks are committed.
+    (spark.createDataFrame([(t,)], "finished int").coalesce(1)
+     .write.mode("overwrite").json(f"{state}/progress/round={t:05d}"))
+    return spark.read.parquet(path)
+
+
+def pagerank_resumable(edges: DataFrame, state: str, rounds: int = ROUNDS,
+                       damping: float = DAMPING, reset: float = RESET, distinct: bool = False,
+                       partitions: int | None = None, src: str = "src", dst: str = "dst",
+                       hub_min_edges: int = HUB_MIN_EDGES, ids: DataFrame | None = None,
+                       stop_after: int | None = None) -> DataFrame:
+    """:func:`pagerank` that records every finished round under the folder ``state``.
+
+    After each round the ranks and the round number are written durably (ranks
+    first, then a progress mark). Started again with the same input and state,
+    the job continues after the last recorded round; a finished state is not
+    recomputed. ``stop_after`` ends the run after that round (for staged runs).
+    Returns ``(id, rank)`` of the last round run.
+    """
+    spark = edges.sparkSession
+    g = prepare(edges, src, dst, (), distinct, partitions, hub_min_edges, ids)
+    done = _last_recorded_round(spark, state)
+    if done >= 0:
+        ranks = spark.read.parquet(f"{state}/ranks/round={done:05d}")
+    else:
+        done = 0
+        ranks = _record_round(spark, state, 0, initial(g))
+    hubs = hub_ranks(g, ranks)
+    t = done
+    while t < rounds and (stop_after is None or t < stop_after):
+        t += 1
+        ranks = _record_round(spark, state, t, step(g, ranks, hubs, damping, reset))
+        hubs = hub_ranks(g, ranks)
+    g.release()
+    return decode(g, ranks, sources=t == 0)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions import text
 from linkrank.operators import graph, rank
+from linkrank.sinks import files
 from linkrank.sources import triples
 from linkrank.sources.triples import DROP
 
@@ -207,12 +208,23 @@ def rank_per_dump(spark: SparkSession, base: str) -> DataFrame:
 
 def export_rank_lines(spark: SparkSession, base: str) -> DataFrame:
     """``(id, entity, value)``: bag ranks as rank-triple lines for ``<entity>`` ids."""
-    ranks = rank_bag(spark, base)
-    entity = text.inner_iri(F.col("id"))
-    return (ranks.withColumn("entity", entity)
-            .where(F.col("entity").isNotNull() & (F.length("entity") > 0)
-                   & ~F.col("entity").contains(">"))
-            .select("id", "entity", text.rank_triple_line(F.col("entity"), F.col("rank")).alias("value")))
+    return files.rank_triple_table(rank_bag(spark, base))
+
+
+def rank_resume(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    """Bag ranks computed with every round recorded under ``state`` (resumable).
+
+    Without ``state`` the records go to a folder under the session's shared
+    checkpoint folder named after the input, so a rerun resumes there.
+    """
+    import hashlib
+
+    from linkrank.session import checkpoint_dir
+
+    if state is None:
+        digest = hashlib.sha1(base.encode("utf-8")).hexdigest()[:16]
+        state = f"{checkpoint_dir(spark).rstrip('/')}/rank-resume-{digest}"
+    return rank.pagerank_resumable(edges(spark, base), state, ids=edge_ids(spark, base))
 
 
 # -- validation and load reports ---------------------------------------------
