@@ -37,9 +37,20 @@ def _char_class(ranges) -> str:
     return "[" + "".join(parts) + "]"
 
 
-WS_CLASS = _char_class(WHITESPACE_RANGES)
-WS_RUN = WS_CLASS + "+"
-STRIP_PATTERN = f"^{WS_RUN}|{WS_RUN}$"
+# The same set as a list of ranges, for engines without Unicode properties
+# (the DuckDB checks use it).
+WS_CLASS_RANGES = _char_class(WHITESPACE_RANGES)
+
+# In Java patterns the set is Unicode White_Space plus U+001C to U+001F; the
+# property test is several times faster than a list of ranges.
+_UNICODE = "(?U)"
+WS_CLASS = r"[\s\x{1C}-\x{1F}]"
+NON_WS_CLASS = r"[^\s\x{1C}-\x{1F}]"
+WS_RUN = _UNICODE + WS_CLASS + "+"
+STRIP_PATTERN = f"{_UNICODE}^{WS_CLASS}+|{WS_CLASS}+$"
+# A line splits into three or more pieces exactly when it has two separate
+# runs of white space, i.e. white space, visible text, white space.
+THREE_PIECES_PATTERN = f"{_UNICODE}{WS_CLASS}{NON_WS_CLASS}+{WS_CLASS}"
 
 # A rank-triple line after stripping: '<<' entity '>> <hasRank> "' number '" .'
 # followed by anything. Group 1 is the entity, group 2 the number.
@@ -66,6 +77,11 @@ def split_pieces(value: Column, limit: int = MAX_PIECES) -> Column:
     return F.split(value, WS_RUN, limit)
 
 
+def has_three_pieces(value: Column) -> Column:
+    """Whether the line splits into at least three pieces (one regex search, no split)."""
+    return F.regexp_like(value, F.lit(THREE_PIECES_PATTERN))
+
+
 def piece(parts: Column, position: int) -> Column:
     """Piece ``position`` (1-based) of a split line, or null when it is missing."""
     return F.get(parts, position - 1)
@@ -77,11 +93,11 @@ def strip_ws(value: Column) -> Column:
 
 
 def is_blank(value: Column) -> Column:
-    return F.regexp_like(value, F.lit(f"^{WS_CLASS}*$"))
+    return F.regexp_like(value, F.lit(f"{_UNICODE}^{WS_CLASS}*$"))
 
 
 def starts_with_ws(value: Column) -> Column:
-    return F.regexp_like(value, F.lit(f"^{WS_CLASS}"))
+    return F.regexp_like(value, F.lit(f"{_UNICODE}^{WS_CLASS}"))
 
 
 def rank_line_entity(stripped: Column) -> Column:

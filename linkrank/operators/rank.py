@@ -78,7 +78,8 @@ HUB_MIN_EDGES = 1_000_000
 
 def prepare(edges: DataFrame, src: str = "src", dst: str = "dst", by: Sequence[str] = (),
             distinct: bool = False, partitions: int | None = None,
-            hub_min_edges: int = HUB_MIN_EDGES, ids: DataFrame | None = None) -> RankGraph:
+            hub_min_edges: int = HUB_MIN_EDGES, ids: DataFrame | None = None,
+            dedupe_on: str | None = None) -> RankGraph:
     """Fold, weight, split and cache the links of ``edges`` for the rank loop.
 
     A source is a hub when its out-edges exceed half a partition's fair share
@@ -88,7 +89,12 @@ def prepare(edges: DataFrame, src: str = "src", dst: str = "dst", by: Sequence[s
 
     ``ids`` optionally names another DataFrame with the same ``src``/``dst``
     columns to read string ids back from; any table with the same set of ids
-    will do, such as the edges before de-duplication, which saves a shuffle.
+    will do.
+
+    ``dedupe_on`` names a column whose equal values mark copies of one edge
+    (a redelivered line): each counts once. Copies are removed on the
+    fixed-width keys, so no id string is shuffled for it, and the raw edges
+    then also serve to read ids back.
     """
     spark = edges.sparkSession
     n = partitions or default_partitions(spark)
@@ -101,11 +107,17 @@ def prepare(edges: DataFrame, src: str = "src", dst: str = "dst", by: Sequence[s
     d = [f"_d{i}" for i in range(width)]
     v = [f"_v{i}" for i in range(width)]
 
-    linked = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
+    linked = edges
+    for c in (src, dst):
+        if edges.schema[c].nullable:
+            linked = linked.where(F.col(c).isNotNull())
+    copies = [dedupe_on] if dedupe_on else []
     encoded = linked.select(
-        *group,
+        *copies, *group,
         *[p.alias(k) for p, k in zip(key_parts(dtype, F.col(src)), s)],
         *[p.alias(k) for p, k in zip(key_parts(dtype, F.col(dst)), d)])
+    if dedupe_on:
+        encoded = encoded.distinct()
     pairs = encoded.groupBy(*group, *s, *d).agg(F.count(F.lit(1)).alias("n")).persist()
     deg_col = F.count(F.lit(1)) if distinct else F.sum("n")
     degrees = pairs.groupBy(*group, *s).agg(deg_col.cast("bigint").alias("deg")).persist()
@@ -272,7 +284,7 @@ def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float | str = DAMP
              reset: float | str = RESET, distinct: bool = False, partitions: int | None = None,
              by: Sequence[str] = (), src: str = "src", dst: str = "dst",
              checkpoint_every: int = 5, hub_min_edges: int = HUB_MIN_EDGES,
-             ids: DataFrame | None = None) -> DataFrame:
+             ids: DataFrame | None = None, dedupe_on: str | None = None) -> DataFrame:
     """Ranks after ``rounds`` rounds: ``(*by, id, rank)``, one row per ranked vertex.
 
     ``distinct`` ranks the set of links instead of the bag. ``by`` names columns
@@ -282,7 +294,7 @@ def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float | str = DAMP
     defaults to ``spark.sql.shuffle.partitions`` so that each round's
     aggregation lands in the link table's layout.
     """
-    g = prepare(edges, src, dst, by, distinct, partitions, hub_min_edges, ids)
+    g = prepare(edges, src, dst, by, distinct, partitions, hub_min_edges, ids, dedupe_on)
     ranks, _ = iterate(g, rounds, damping, reset, checkpoint_every)
     g.release()
     return decode(g, ranks, sources=rounds == 0)
@@ -293,9 +305,9 @@ def pagerank_by_round(edges: DataFrame, rounds: int = ROUNDS, damping: float | s
                       partitions: int | None = None, by: Sequence[str] = (),
                       src: str = "src", dst: str = "dst",
                       hub_min_edges: int = HUB_MIN_EDGES,
-                      ids: DataFrame | None = None) -> DataFrame:
+                      ids: DataFrame | None = None, dedupe_on: str | None = None) -> DataFrame:
     """Every round's ranks, round 0 included: ``(round, *by, id, rank)``."""
-    g = prepare(edges, src, dst, by, distinct, partitions, hub_min_edges, ids)
+    g = prepare(edges, src, dst, by, distinct, partitions, hub_min_edges, ids, dedupe_on)
     _, history = iterate(g, rounds, damping, reset, keep_rounds=True)
     g.release()
     stacked = None
@@ -311,10 +323,11 @@ def pagerank_until_converged(edges: DataFrame, tolerance: float = 1e-10, max_rou
                              src: str = "src", dst: str = "dst",
                              checkpoint_every: int = 10,
                              hub_min_edges: int = HUB_MIN_EDGES,
-                             ids: DataFrame | None = None) -> DataFrame:
+                             ids: DataFrame | None = None,
+                             dedupe_on: str | None = None) -> DataFrame:
     """Run the rule until a round keeps the same ranked set and moves no rank by
     ``tolerance`` or more (or ``max_rounds``): ``(id, rank, rounds)``."""
-    g = prepare(edges, src, dst, (), distinct, partitions, hub_min_edges, ids)
+    g = prepare(edges, src, dst, (), distinct, partitions, hub_min_edges, ids, dedupe_on)
     r = _Rounds(g, damping, reset, checkpoint_every, hold=True)
     previous = r.ranks = materialize(r.ranks)
     for _ in range(max_rounds):
@@ -358,7 +371,7 @@ def pagerank_resumable(edges: DataFrame, state: str, rounds: int = ROUNDS,
                        damping: float = DAMPING, reset: float = RESET, distinct: bool = False,
                        partitions: int | None = None, src: str = "src", dst: str = "dst",
                        hub_min_edges: int = HUB_MIN_EDGES, ids: DataFrame | None = None,
-                       stop_after: int | None = None) -> DataFrame:
+                       dedupe_on: str | None = None, stop_after: int | None = None) -> DataFrame:
     """:func:`pagerank` that records every finished round under the folder ``state``.
 
     After each round the ranks and the round number are written durably (ranks
@@ -368,7 +381,7 @@ def pagerank_resumable(edges: DataFrame, state: str, rounds: int = ROUNDS,
     Returns ``(id, rank)`` of the last round run.
     """
     spark = edges.sparkSession
-    g = prepare(edges, src, dst, (), distinct, partitions, hub_min_edges, ids)
+    g = prepare(edges, src, dst, (), distinct, partitions, hub_min_edges, ids, dedupe_on)
     done = _last_recorded_round(spark, state)
     if done >= 0:
         ranks = spark.read.parquet(f"{state}/ranks/round={done:05d}")

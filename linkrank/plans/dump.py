@@ -26,9 +26,18 @@ def edges(spark: SparkSession, base: str, keep: tuple[str, ...] = ()) -> DataFra
     return triples.extract_edges(lines(spark, base), DROP, keep)
 
 
-def edge_ids(spark: SparkSession, base: str) -> DataFrame:
-    """``(src, dst)`` of every well-formed line, copies kept: where rank jobs read ids back."""
-    return triples.extract_edges(lines(spark, base), DROP, dedupe=False).select("src", "dst")
+def raw_edges(spark: SparkSession, base: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(line_id, src, dst, *keep)`` of every well-formed line, redelivered copies kept.
+
+    The rank jobs take these and drop copies themselves on fixed-width keys
+    (``dedupe_on="line_id"``), which is cheaper than shuffling the id strings.
+    """
+    return triples.extract_edges(lines(spark, base), DROP, keep, dedupe=False)
+
+
+def ranked(spark: SparkSession, base: str, keep: tuple[str, ...] = (), **kwargs) -> DataFrame:
+    """:func:`linkrank.operators.rank.pagerank` over the dump's edges."""
+    return rank.pagerank(raw_edges(spark, base, keep), dedupe_on="line_id", **kwargs)
 
 
 def extract_edges(spark: SparkSession, base: str) -> DataFrame:
@@ -103,24 +112,22 @@ def bucket_sizes(spark: SparkSession, base: str, n: int = 8) -> DataFrame:
 
 def rank_bag(spark: SparkSession, base: str, rounds: int = rank.ROUNDS) -> DataFrame:
     """``(id, rank)`` after ten rounds over the bag of dump edges."""
-    return rank.pagerank(edges(spark, base), rounds=rounds, ids=edge_ids(spark, base))
+    return ranked(spark, base, rounds=rounds)
 
 
 def rank_set(spark: SparkSession, base: str, rounds: int = rank.ROUNDS) -> DataFrame:
     """``(id, rank)`` after ten rounds over the set of distinct dump links."""
-    return rank.pagerank(edges(spark, base), rounds=rounds, distinct=True,
-                         ids=edge_ids(spark, base))
+    return ranked(spark, base, rounds=rounds, distinct=True)
 
 
 def rank_bag_partitioned(spark: SparkSession, base: str, partitions: int = 8) -> DataFrame:
     """Bag ranks with the link table hash-partitioned by source into ``partitions``."""
-    return rank.pagerank(edges(spark, base), partitions=partitions, ids=edge_ids(spark, base))
+    return ranked(spark, base, partitions=partitions)
 
 
 def rank_set_partitioned(spark: SparkSession, base: str, partitions: int = 8) -> DataFrame:
     """Set ranks with links and ranks sharing one hash layout over ``partitions``."""
-    return rank.pagerank(edges(spark, base), distinct=True, partitions=partitions,
-                         ids=edge_ids(spark, base))
+    return ranked(spark, base, distinct=True, partitions=partitions)
 
 
 def rank_top3(spark: SparkSession, base: str) -> DataFrame:
@@ -139,15 +146,15 @@ def rank_pagelink_only(spark: SparkSession, base: str) -> DataFrame:
 
 def rank_by_round(spark: SparkSession, base: str) -> DataFrame:
     """``(round, id, rank)`` for rounds 0 to 10 of the bag ranking."""
-    return rank.pagerank_by_round(edges(spark, base), ids=edge_ids(spark, base))
+    return rank.pagerank_by_round(raw_edges(spark, base), dedupe_on="line_id")
 
 
 def vertex_survival_by_round(spark: SparkSession, base: str) -> DataFrame:
     """``(mode, round, vertices, total_rank, max_rank)`` for bag and set, rounds 0-10."""
-    e = edges(spark, base)
+    e = raw_edges(spark, base)
     stats = []
     for mode, distinct in (("bag", False), ("set", True)):
-        by_round = rank.pagerank_by_round(e, distinct=distinct, ids=edge_ids(spark, base))
+        by_round = rank.pagerank_by_round(e, distinct=distinct, dedupe_on="line_id")
         stats.append(by_round.groupBy("round")
                      .agg(F.count(F.lit(1)).alias("vertices"),
                           F.sum("rank").alias("total_rank"),
@@ -164,16 +171,14 @@ def vertex_survival_by_round(spark: SparkSession, base: str) -> DataFrame:
 
 def rank_bag_vs_set(spark: SparkSession, base: str) -> DataFrame:
     """``(id, rank_bag, rank_set, diff)`` over vertices ranked in either mode."""
-    e = edges(spark, base)
-    bag = rank.pagerank(e, ids=edge_ids(spark, base)).withColumnRenamed("rank", "rank_bag")
-    st = rank.pagerank(e, distinct=True, ids=edge_ids(spark, base)).withColumnRenamed("rank", "rank_set")
+    bag = ranked(spark, base).withColumnRenamed("rank", "rank_bag")
+    st = ranked(spark, base, distinct=True).withColumnRenamed("rank", "rank_set")
     return (bag.join(st, "id", "full_outer")
             .withColumn("diff", F.col("rank_bag") - F.col("rank_set")))
 
 
 def sink_vertices(spark: SparkSession, base: str) -> DataFrame:
-    e = edges(spark, base)
-    return graph.sink_vertices(rank.pagerank(e, ids=edge_ids(spark, base)), e)
+    return graph.sink_vertices(ranked(spark, base), edges(spark, base))
 
 
 def rank_damping_sweep(spark: SparkSession, base: str,
@@ -183,27 +188,27 @@ def rank_damping_sweep(spark: SparkSession, base: str,
     The settings are ranked side by side in one loop: each edge is repeated
     once per setting, and the setting is part of the vertex key.
     """
-    e = edges(spark, base)
+    e = raw_edges(spark, base)
     choices = F.array(*[F.struct(F.lit(d).alias("damping"), F.lit(r).alias("reset"))
                         for d, r in settings])
-    swept = e.select("src", "dst", F.explode(choices).alias("s")).select(
-        "src", "dst", F.col("s.damping").alias("damping"), F.col("s.reset").alias("reset"))
+    swept = e.select("line_id", "src", "dst", F.explode(choices).alias("s")).select(
+        "line_id", "src", "dst", F.col("s.damping").alias("damping"), F.col("s.reset").alias("reset"))
     ranks = rank.pagerank(swept, by=("damping", "reset"), damping="damping", reset="reset",
-                          ids=edge_ids(spark, base))
+                          dedupe_on="line_id")
     return ranks.select("damping", "id", "rank")
 
 
 def rank_until_converged(spark: SparkSession, base: str) -> DataFrame:
     """``(id, rank, rounds)``: the rule run until ranks stop moving (at most 300 rounds)."""
-    return rank.pagerank_until_converged(edges(spark, base), ids=edge_ids(spark, base))
+    return rank.pagerank_until_converged(raw_edges(spark, base), dedupe_on="line_id")
 
 
 def rank_per_dump(spark: SparkSession, base: str) -> DataFrame:
     """``(dump_id, id, rank)``: each link dump's own graph ranked separately."""
     dumps = triples.read_table(spark, base, "dumps")
     link_dumps = dumps.where(F.col("source") == "links").select("dump_id")
-    e = edges(spark, base, keep=("dump_id",)).join(F.broadcast(link_dumps), "dump_id", "left_semi")
-    return rank.pagerank(e, by=("dump_id",), ids=edge_ids(spark, base))
+    e = raw_edges(spark, base, keep=("dump_id",)).join(F.broadcast(link_dumps), "dump_id", "left_semi")
+    return rank.pagerank(e, by=("dump_id",), dedupe_on="line_id")
 
 
 def export_rank_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -224,7 +229,7 @@ def rank_resume(spark: SparkSession, base: str, state: str | None = None) -> Dat
     if state is None:
         digest = hashlib.sha1(base.encode("utf-8")).hexdigest()[:16]
         state = f"{checkpoint_dir(spark).rstrip('/')}/rank-resume-{digest}"
-    return rank.pagerank_resumable(edges(spark, base), state, ids=edge_ids(spark, base))
+    return rank.pagerank_resumable(raw_edges(spark, base), state, dedupe_on="line_id")
 
 
 # -- validation and load reports ---------------------------------------------

@@ -74,9 +74,9 @@ def rank_change_between_snapshots(spark: SparkSession, base: str) -> DataFrame:
     cat = snapshot_catalog(spark, base)
     last = cat.agg(F.max("seq")).scalar()
     pair = cat.where(F.col("seq") >= last - 1).select("dump_id", "seq")
-    e = (dump.edges(spark, base, keep=("dump_id",))
-         .join(F.broadcast(pair), "dump_id").select("seq", "src", "dst"))
-    ranks = rank.pagerank(e, by=("seq",))
+    e = (dump.raw_edges(spark, base, keep=("dump_id",))
+         .join(F.broadcast(pair), "dump_id").select("line_id", "seq", "src", "dst"))
+    ranks = rank.pagerank(e, by=("seq",), dedupe_on="line_id")
     moved = ranks.groupBy("id").agg(
         F.max(F.when(F.col("seq") == last - 1, F.col("rank"))).alias("rank_old"),
         F.max(F.when(F.col("seq") == last, F.col("rank"))).alias("rank_new"))

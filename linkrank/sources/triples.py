@@ -29,21 +29,25 @@ def read_lines_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     """Spread an input that arrives in fewer parts than the cluster has cores.
 
     Splitting lines is CPU work; a small table stored as one row group would
-    otherwise be parsed by a single task. Large inputs arrive in many splits
-    and are left as they are.
+    otherwise be parsed by a single task. The spread copy is hashed on ``key``
+    (the line id, so copies of a line land together) and cached: the cache
+    keeps the optimizer from moving the line tests back into the single scan
+    task, and the second pass of a rank job (reading ids back) reuses it.
+    Large inputs arrive in many splits and are returned unchanged, uncached.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    spread_df = df.repartition(cores, key) if key else df.repartition(cores)
+    return spread_df.persist()
 
 
 def read_line_table(spark: SparkSession, base: str) -> DataFrame:
-    return spread(read_table(spark, base, LINE_TABLE))
+    return spread(read_table(spark, base, LINE_TABLE), "line_id")
 
 
 def _check_mode(on_malformed: str) -> None:
@@ -52,7 +56,7 @@ def _check_mode(on_malformed: str) -> None:
 
 
 def with_pieces(lines: DataFrame) -> DataFrame:
-    """Add ``parts`` (the split line) and ``pieces`` (its length)."""
+    """Add ``parts`` (the split line) and ``pieces`` (its length, exact below four)."""
     parts = text.split_pieces(F.col("value"))
     return lines.withColumn("parts", parts).withColumn("pieces", F.size("parts"))
 
@@ -68,13 +72,24 @@ def _malformed_error(lines: DataFrame) -> Column:
 
 
 def parse_lines(lines: DataFrame, on_malformed: str = FAIL) -> DataFrame:
-    """Lines with ``parts`` and ``pieces``; malformed ones dropped or failing the job."""
+    """Lines with three or more pieces, with ``parts`` (pieces 1 to 3 and the rest).
+
+    Malformed lines are dropped or fail the job. The test for three pieces is
+    a single regex search, so the split itself runs once per kept line.
+    """
     _check_mode(on_malformed)
-    split = with_pieces(lines)
-    ok = F.col("pieces") >= 3
+    ok = text.has_three_pieces(F.col("value"))
     if on_malformed == DROP:
-        return split.where(ok)
-    return split.where(F.when(ok, F.lit(True)).otherwise(_malformed_error(split)))
+        kept = lines.where(ok)
+    else:
+        kept = lines.where(F.when(ok, F.lit(True)).otherwise(_malformed_error(lines)))
+    return kept.withColumn("parts", text.split_pieces(F.col("value")))
+
+
+def _piece(position: int) -> Column:
+    # Never null on a line with three pieces; saying so keeps the optimizer
+    # from adding null checks that would re-split the line.
+    return F.coalesce(text.piece(F.col("parts"), position), F.lit(""))
 
 
 def dedupe_lines(df: DataFrame) -> DataFrame:
@@ -101,10 +116,7 @@ def extract_edges(lines: DataFrame, on_malformed: str = FAIL,
     """
     parsed = parse_lines(lines, on_malformed)
     cols = [c for c in ("line_id",) if c in lines.columns]
-    out = parsed.select(*cols,
-                        text.piece(F.col("parts"), 1).alias("src"),
-                        text.piece(F.col("parts"), 3).alias("dst"),
-                        *keep)
+    out = parsed.select(*cols, _piece(1).alias("src"), _piece(3).alias("dst"), *keep)
     return dedupe_lines(out) if dedupe else out
 
 
@@ -113,19 +125,16 @@ def extract_statements(lines: DataFrame, on_malformed: str = FAIL,
     """Like :func:`extract_edges` but with the predicate piece as ``predicate``."""
     parsed = parse_lines(lines, on_malformed)
     cols = [c for c in ("line_id",) if c in lines.columns]
-    out = parsed.select(*cols,
-                        text.piece(F.col("parts"), 1).alias("src"),
-                        text.piece(F.col("parts"), 2).alias("predicate"),
-                        text.piece(F.col("parts"), 3).alias("dst"),
-                        *keep)
+    out = parsed.select(*cols, _piece(1).alias("src"), _piece(2).alias("predicate"),
+                        _piece(3).alias("dst"), *keep)
     return dedupe_lines(out)
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """``(line_id, dump_id, line_no, value, pieces)`` for lines with under three pieces."""
-    split = with_pieces(lines)
-    out = (split.where(F.col("pieces") < 3)
-           .select("line_id", "dump_id", "line_no", "value", F.col("pieces").cast("int")))
+    short = lines.where(~text.has_three_pieces(F.col("value")))
+    out = with_pieces(short).select("line_id", "dump_id", "line_no", "value",
+                                    F.col("pieces").cast("int"))
     return dedupe_lines(out)
 
 

@@ -114,3 +114,24 @@ def test_rank_triple_lines_round_trip(spark):
                        "value")
     back = {r.entity: r.rank for r in rank_lines.parse_rank_lines(lines).collect()}
     assert back == pytest.approx({"x/A_(b)": 0.575, "y": 12345678.123456789}, rel=1e-15)
+
+
+def test_white_space_is_exactly_pythons(spark):
+    import sys
+
+    from linkrank.functions import text
+
+    cps = [c for c in range(0x3100) if not 0xD800 <= c <= 0xDFFF]
+    rows = [(c, "a" + chr(c) + "b") for c in cps]
+    df = spark.createDataFrame(rows, "cp int, value string")
+    got = {r.cp: (r.n, r.three, r.stripped)
+           for r in df.select("cp", F.size(text.split_pieces(F.col("value"), -1)).alias("n"),
+                              text.has_three_pieces(F.concat(F.col("value"), F.col("value")))
+                              .alias("three"),
+                              text.strip_ws(F.substring("value", 2, 1)).alias("stripped")).collect()}
+    for c in cps:
+        ws = chr(c).isspace()
+        assert got[c][0] == (2 if ws else 1), hex(c)
+        assert got[c][1] == ws, hex(c)
+        assert (got[c][2] == "") == ws, hex(c)
+    assert sys.maxunicode > 0x3100
