@@ -62,8 +62,8 @@ class RankGraph:
     distinct: bool
     pairs: DataFrame          # (*group, *s, *d, n), released once the link tables are built
     degrees: DataFrame        # (*group, *s, deg), cached
-    cold: DataFrame           # (*group, *s, *d, w), partitioned and sorted by (*group, *s)
-    hot: DataFrame | None     # (*group, *s, *d, w) of hub sources
+    cold: DataFrame           # (*group, *s, *d, w, n), partitioned and sorted by (*group, *s)
+    hot: DataFrame | None     # (*group, *s, *d, w, n) of hub sources
     hot_keys: DataFrame | None  # (*group, *v) of hub sources, at most 2 * partitions rows
     integral: bool
 
@@ -134,13 +134,13 @@ def prepare(edges: DataFrame, src: str = "src", dst: str = "dst", by: Sequence[s
         hot_keys = hot_deg.select(*group, *[F.col(a).alias(b) for a, b in zip(s, v)])
         cold_pairs = pairs.join(F.broadcast(hot_deg.select(*group, *s)), [*group, *s], "left_anti")
         hot = (pairs.join(F.broadcast(hot_deg), [*group, *s])
-               .select(*cols, weight).persist())
+               .select(*cols, weight, "n").persist())
     else:
         cold_pairs = pairs
     cold = (cold_pairs.repartition(n, *group, *s)
             .join(degrees.where(F.col("deg") <= F.lit(threshold)) if hot is not None else degrees,
                   [*group, *s])
-            .select(*cols, weight)
+            .select(*cols, weight, "n")
             .sortWithinPartitions(*group, *s))
     cold = cold.persist()
     # Materialise the link tables now: a cache reports its hash partitioning
@@ -165,6 +165,11 @@ def initial(g: RankGraph) -> DataFrame:
                             F.lit(1.0).alias("rank"))
 
 
+def vertex_key(g: RankGraph, vertex) -> list[Column]:
+    """The key columns (as literals) of one vertex id."""
+    return key_parts(g.edges.schema[g.src].dataType, F.lit(vertex))
+
+
 def hub_ranks(g: RankGraph, ranks: DataFrame) -> DataFrame | None:
     """The ranks of the hub sources as a small local table, or None without hubs.
 
@@ -184,22 +189,26 @@ def initial_hub_ranks(g: RankGraph) -> DataFrame | None:
     return g.hot_keys.withColumn("rank", F.lit(1.0))
 
 
-def contributions(g: RankGraph, ranks: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
-    """``(*group, *d, c)``: each live edge's share ``rank * w`` of its source's rank.
+def contributions(g: RankGraph, ranks: DataFrame, hubs: DataFrame | None = None,
+                  message: Column | None = None) -> DataFrame:
+    """``(*group, *d, c)``: one message per live edge, by default its share
+    ``rank * w`` of its source's rank.
 
-    ``hubs`` holds the current ranks of the hub sources (see :func:`hub_ranks`).
+    ``ranks`` holds a value per source in column ``rank``; ``message`` may be
+    any expression of ``rank``, the edge weight ``w`` and the multiplicity
+    ``n``. ``hubs`` holds the current values of the hub sources (see
+    :func:`hub_ranks`).
     """
+    msg = (F.col("rank") * F.col("w") if message is None else message).alias("c")
     on = [*g.group, *g.s]
     keyed = ranks.select(*g.group, *[F.col(a).alias(b) for a, b in zip(g.v, g.s)], "rank")
     # A sort-merge join against the cached, pre-sorted, co-partitioned link
     # table: no link row moves and only the ranks are sorted. (Left to itself
     # the planner would broadcast a small link table every round.)
-    out = g.cold.hint("merge").join(keyed, on).select(
-        *g.group, *g.d, (F.col("rank") * F.col("w")).alias("c"))
+    out = g.cold.hint("merge").join(keyed, on).select(*g.group, *g.d, msg)
     if g.hot is not None:
         hub_keyed = hubs.select(*g.group, *[F.col(a).alias(b) for a, b in zip(g.v, g.s)], "rank")
-        out = out.unionByName(g.hot.join(F.broadcast(hub_keyed), on).select(
-            *g.group, *g.d, (F.col("rank") * F.col("w")).alias("c")))
+        out = out.unionByName(g.hot.join(F.broadcast(hub_keyed), on).select(*g.group, *g.d, msg))
     return out
 
 
