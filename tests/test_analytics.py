@@ -243,3 +243,18 @@ def test_personalized_rank_hub(spark, base, edges):
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
     for v, x in zip(vertices, r):
         assert got[v] == pytest.approx(x, rel=1e-6)
+
+
+def test_random_walk_rank_estimates_textbook_ranks(spark, tables):
+    base = tables / "sf0.01"
+    _, rows = duck(base, load_sql("extract_edges"))
+    vertices = sorted({v for _, s, d in rows for v in (s, d)})
+    exact = _solve(rows, np.full(len(vertices), 1.0 / len(vertices)), vertices)
+    got = {r.id: r.rank for r in reach.random_walk_rank(spark, str(base), seed=5).collect()}
+    assert set(got) <= set(vertices)
+    assert all(x >= 0 for x in got.values())
+    assert sum(got.values()) == pytest.approx(1.0, rel=0.01)
+    for i in np.argsort(-exact)[:100]:
+        assert got.get(vertices[i], 0.0) == pytest.approx(exact[i], rel=0.10)
+    again = {r.id: r.rank for r in reach.random_walk_rank(spark, str(base), seed=5).collect()}
+    assert again == got
