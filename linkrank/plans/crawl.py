@@ -77,3 +77,30 @@ def crawl_degrees(spark: SparkSession, base: str) -> DataFrame:
             .agg(F.sum("o").cast("bigint").alias("out_deg"),
                  F.sum("i").cast("bigint").alias("in_deg"),
                  F.sum("u").cast("bigint").alias("unresolved")))
+
+
+def _classified(spark: SparkSession, base: str):
+    from linkrank.operators import classify
+
+    le = link_edges(spark, base)
+    links = (le.where(F.col("dst_id").isNotNull())
+             .groupBy(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    ids = (le.select(F.col("src_id").alias("id"))
+           .unionByName(le.where(F.col("dst_id").isNotNull()).select(F.col("dst_id").alias("id")))
+           .distinct())
+    res = resources(spark, base).select(F.col("resource_id").alias("id"), "category")
+    labels = res.where(F.col("category").isNotNull()).join(ids, "id", "left_semi")
+    targets = ids.join(res.where(F.col("category").isNotNull()), "id", "left_anti")
+    return classify.classify(links, labels, targets)
+
+
+def category_classifier(spark: SparkSession, base: str) -> DataFrame:
+    """``(id, category, score)``: predicted categories of crawl resources without one."""
+    return _classified(spark, base).predictions
+
+
+def category_classifier_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """One row: held-out accuracy of the category classifier, the held-out
+    majority share it must beat, and the held-out and training counts."""
+    return _classified(spark, base).report

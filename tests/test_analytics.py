@@ -258,3 +258,21 @@ def test_random_walk_rank_estimates_textbook_ranks(spark, tables):
         assert got.get(vertices[i], 0.0) == pytest.approx(exact[i], rel=0.10)
     again = {r.id: r.rank for r in reach.random_walk_rank(spark, str(base), seed=5).collect()}
     assert again == got
+
+
+def test_category_classifier_laws(spark, tables):
+    from linkrank.plans import crawl
+
+    base = tables / "sf0.01"
+    report = crawl.category_classifier_accuracy(spark, str(base)).first()
+    assert report.heldout > 0 and report.trained > 0
+    assert report.heldout_accuracy >= 2 * report.majority_share
+    _, ids = duck(base, "SELECT src_id FROM link_edges UNION SELECT dst_id FROM link_edges "
+                        "WHERE dst_id IS NOT NULL")
+    _, cats = duck(base, "SELECT resource_id, category FROM resources WHERE category IS NOT NULL")
+    labeled = {i for i, _ in cats}
+    want = {i for (i,) in ids} - labeled
+    rows = crawl.category_classifier(spark, str(base)).collect()
+    assert {r.id for r in rows} == want and len(rows) == len(want)
+    assert all(0.0 <= r.score <= 1.0 for r in rows)
+    assert {r.category for r in rows} <= {c for _, c in cats}
