@@ -9,7 +9,7 @@ execution splits when one key dominates (``spark.sql.adaptive.skewJoin``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.keys import bucket_of
@@ -178,3 +178,42 @@ def copartition(edges: DataFrame, ranks: DataFrame, n: int,
                 edge_key: str = "src", rank_key: str = "id") -> tuple[DataFrame, DataFrame]:
     """Give both join inputs the same hash layout over ``n`` partitions."""
     return edges.repartition(n, edge_key), ranks.repartition(n, rank_key)
+
+
+# -- the parts of one rank round, on plain (src, dst) edges ------------------
+# The rank loop (linkrank.operators.rank) runs the same round on fixed-width
+# keys over a cached link table; these are the readable single-round forms.
+
+def damp(total: Column, damping: float = 0.85, reset: float = 0.15) -> Column:
+    """``total * damping + reset`` as a column."""
+    return total * F.lit(damping) + F.lit(reset)
+
+
+def link_table(edges: DataFrame, distinct: bool = False) -> DataFrame:
+    """``(src, dst, deg)``: the edges (or distinct links) with their source's out-degree."""
+    e = distinct_edges(edges) if distinct else edges.select("src", "dst")
+    deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    return e.join(deg, "src")
+
+
+def attach_ranks(links: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``(src, dst, deg, rank)``: each link with its source's current rank (inner join)."""
+    return links.join(ranks.withColumnRenamed("id", "src"), "src")
+
+
+def contributions(links: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``(src, dst, contrib)``: each link carries rank / deg of its source."""
+    return attach_ranks(links, ranks).select("src", "dst",
+                                             (F.col("rank") / F.col("deg")).alias("contrib"))
+
+
+def sum_contributions(contribs: DataFrame) -> DataFrame:
+    """``(id, total)``: contributions summed per target (partial sums before the shuffle)."""
+    return contribs.groupBy(F.col("dst").alias("id")).agg(F.sum("contrib").alias("total"))
+
+
+def rank_step(links: DataFrame, ranks: DataFrame, damping: float = 0.85,
+              reset: float = 0.15) -> DataFrame:
+    """``(id, rank)``: one round of the rank rule; vertices that receive nothing drop out."""
+    totals = sum_contributions(contributions(links, ranks))
+    return totals.select("id", damp(F.col("total"), damping, reset).alias("rank"))

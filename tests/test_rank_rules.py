@@ -128,3 +128,20 @@ def test_link_table_is_not_shuffled_in_the_loop(spark):
             assert "Exchange" not in lines[i - 1]
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     g.release()
+
+
+def test_single_round_parts_match_the_loop(spark):
+    from linkrank.operators import graph
+
+    e = edges_of(spark, "ab ab ac bc ca cc cd rs sa")
+    links = graph.link_table(e)
+    ranks = graph.initial_ranks(e)
+    contribs = graph.contributions(links, ranks).collect()
+    per_src = {}
+    for r in contribs:
+        per_src[r.src] = per_src.get(r.src, 0.0) + r.contrib
+    assert per_src == pytest.approx({k: 1.0 for k in "abcrs"})
+    for _ in range(10):
+        ranks = graph.rank_step(links, ranks)
+    loop = as_dict(rank.pagerank(e))
+    assert as_dict(ranks) == pytest.approx(loop, rel=1e-12)
