@@ -10,6 +10,7 @@ import pytest
 
 from linkrank.plans import dump, profiles, reach
 from linkrank.plans.sql import load_sql
+from pyspark.sql import functions as F
 
 from compare import duck
 
@@ -276,3 +277,26 @@ def test_category_classifier_laws(spark, tables):
     assert {r.id for r in rows} == want and len(rows) == len(want)
     assert all(0.0 <= r.score <= 1.0 for r in rows)
     assert {r.category for r in rows} <= {c for _, c in cats}
+
+
+def test_vertex_embeddings(spark):
+    from linkrank.operators import embed, rank, traverse
+
+    # Two triangles joined by one link; x and y have the same neighbours.
+    pairs = [("a", "b"), ("b", "c"), ("c", "a"), ("d", "e"), ("e", "f"), ("f", "d"), ("c", "d"),
+             ("x", "a"), ("y", "a"), ("x", "b"), ("y", "b")]
+    e = spark.createDataFrame(pairs, "src string, dst string")
+    g = rank.prepare(traverse.undirected(e))
+    cols = [f"c{j}" for j in range(16)]
+    vec = {}
+    for r in rank.decode(g, embed.fastrp(g, dim=16).select(*g.v, F.array(*cols).alias("rank")),
+                         sources=True).collect():
+        vec[r.id] = np.array(r.rank)
+    again = rank.decode(g, embed.fastrp(g, dim=16).select(*g.v, F.array(*cols).alias("rank")),
+                        sources=True).collect()
+    assert all(np.allclose(vec[r.id], r.rank) for r in again)
+    assert set(vec) == set("abcdefxy")
+    assert all(abs(np.linalg.norm(x) - 1.0) < 1e-9 for x in vec.values())
+    assert np.allclose(vec["x"], vec["y"])
+    assert vec["a"] @ vec["b"] > vec["a"] @ vec["f"]
+    assert vec["d"] @ vec["e"] > vec["e"] @ vec["x"]
