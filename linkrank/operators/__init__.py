@@ -1,0 +1,2 @@
+"""DataFrame operators: graph tables, the rank loop, traversals, normalised ranks,
+random walks, sketches, embeddings and classification."""

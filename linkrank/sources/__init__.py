@@ -1,0 +1 @@
+"""Readers of triple lines and rank lines, edge extraction and line quarantine."""

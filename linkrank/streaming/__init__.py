@@ -1,0 +1 @@
+"""Structured Streaming jobs over arriving triple lines and crawl links."""
