@@ -17,8 +17,9 @@ How it runs on Spark
 * Repeated links are folded into one weighted edge ``w = n / deg`` (bag) or
   ``1 / deg`` (set) before the loop: the cached link table holds distinct
   pairs only.
-* The link table is hash-partitioned by source into ``partitions`` parts,
-  sorted within each part and cached. The ranks that come out of a round's
+* The link table is hash-partitioned by source into ``partitions`` parts
+  (by default about one per million edges), sorted within each part and
+  cached. The ranks that come out of a round's
   aggregation are hash-partitioned by the same key with the same count, so
   the per-round join moves no link rows: the only shuffle of a round is the
   contributions' (after map-side partial sums).
@@ -40,7 +41,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.keys import decode_dictionary, is_integral, key_parts, key_width
-from linkrank.session import checkpoint_dir, default_partitions
+from linkrank.session import checkpoint_dir, default_partitions, shuffle_partitions
 
 DAMPING = 0.85
 RESET = 0.15
@@ -74,6 +75,17 @@ class RankGraph:
 
 
 HUB_MIN_EDGES = 1_000_000
+# Without an explicit partition count, the link table gets about this many
+# edges per partition (a few tens of megabytes of fixed-width rows), between
+# the number of cores and spark.sql.shuffle.partitions.
+EDGES_PER_PARTITION = 1_000_000
+
+
+def loop_partitions(spark, edges: int) -> int:
+    """Partition count of the link table for ``edges`` edges."""
+    cores = spark.sparkContext.defaultParallelism
+    wanted = -(-edges // EDGES_PER_PARTITION)
+    return max(cores, min(default_partitions(spark), wanted))
 
 
 def prepare(edges: DataFrame, src: str = "src", dst: str = "dst", by: Sequence[str] = (),
@@ -97,7 +109,6 @@ def prepare(edges: DataFrame, src: str = "src", dst: str = "dst", by: Sequence[s
     then also serve to read ids back.
     """
     spark = edges.sparkSession
-    n = partitions or default_partitions(spark)
     group = list(by)
     dtype = edges.schema[src].dataType
     if type(edges.schema[dst].dataType) is not type(dtype):
@@ -124,6 +135,7 @@ def prepare(edges: DataFrame, src: str = "src", dst: str = "dst", by: Sequence[s
 
     stats = degrees.agg(F.sum("deg").alias("total"), F.max("deg").alias("top")).first()
     total, top = (stats["total"] or 0), (stats["top"] or 0)
+    n = partitions or loop_partitions(spark, total)
     threshold = max(total / (2.0 * n), float(hub_min_edges))
 
     weight = ((F.lit(1.0) if distinct else F.col("n").cast("double")) / F.col("deg")).alias("w")
@@ -137,18 +149,21 @@ def prepare(edges: DataFrame, src: str = "src", dst: str = "dst", by: Sequence[s
                .select(*cols, weight, "n").persist())
     else:
         cold_pairs = pairs
-    cold = (cold_pairs.repartition(n, *group, *s)
+    # The hash layout by source is the last step, so the cache keeps exactly it.
+    cold = (cold_pairs
             .join(degrees.where(F.col("deg") <= F.lit(threshold)) if hot is not None else degrees,
                   [*group, *s])
             .select(*cols, weight, "n")
+            .repartition(n, *group, *s)
             .sortWithinPartitions(*group, *s))
     cold = cold.persist()
     # Materialise the link tables now: a cache reports its hash partitioning
     # to later plans only once it is built, and the rounds are planned before
     # any of them runs. The folded pairs are then no longer needed.
-    cold.count()
-    if hot is not None:
-        hot.count()
+    with shuffle_partitions(spark, n):
+        cold.count()
+        if hot is not None:
+            hot.count()
     pairs.unpersist()
     return RankGraph(edges=edges if ids is None else ids, src=src, dst=dst, group=group, s=s, d=d, v=v, partitions=n,
                      distinct=distinct, pairs=pairs, degrees=degrees, cold=cold, hot=hot,
@@ -220,10 +235,18 @@ def step(g: RankGraph, ranks: DataFrame, hubs: DataFrame | None = None,
                          (F.col("total") * _param(damping) + _param(reset)).alias("rank"))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    With ``partitions``, its shuffles are planned with that many partitions
+    (see :func:`linkrank.session.shuffle_partitions`).
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    if partitions is None:
+        return df.checkpoint(eager=True)
+    with shuffle_partitions(spark, partitions):
+        return df.checkpoint(eager=True)
 
 
 def decode(g: RankGraph, ranks: DataFrame, extra: Sequence[str] = (),
@@ -263,7 +286,7 @@ class _Rounds:
         self.t += 1
         nxt = step(self.g, self.ranks, self.hubs, self.damping, self.reset)
         if checkpoint or self.hold or self.g.hot is not None or self.t % self.every == 0:
-            nxt = materialize(nxt)
+            nxt = materialize(nxt, self.g.partitions)
         if self.g.hot is not None:
             self.hubs = hub_ranks(self.g, nxt)
         self.ranks = nxt
@@ -278,14 +301,14 @@ def iterate(g: RankGraph, rounds: int = ROUNDS, damping: float | str = DAMPING,
     r = _Rounds(g, damping, reset, checkpoint_every)
     history = []
     if keep_rounds:
-        r.ranks = materialize(r.ranks)
+        r.ranks = materialize(r.ranks, g.partitions)
         history.append(r.ranks)
     for t in range(1, rounds + 1):
         ranks = r.advance(checkpoint=keep_rounds or t == rounds)
         if keep_rounds:
             history.append(ranks)
     if rounds == 0 and not keep_rounds:
-        r.ranks = materialize(r.ranks)
+        r.ranks = materialize(r.ranks, g.partitions)
     return r.ranks, history
 
 
@@ -299,9 +322,10 @@ def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float | str = DAMP
     ``distinct`` ranks the set of links instead of the bag. ``by`` names columns
     that split the edges into independent graphs ranked side by side (a dump id,
     a snapshot, a setting); ``damping`` and ``reset`` may name such a column.
-    ``partitions`` is the number of hash partitions of the link table; it
-    defaults to ``spark.sql.shuffle.partitions`` so that each round's
-    aggregation lands in the link table's layout.
+    ``partitions`` is the number of hash partitions of the link table; by
+    default about one per million edges, between the number of cores and
+    ``spark.sql.shuffle.partitions``. Each round's aggregation is planned with
+    the same count, so the ranks land in the link table's layout.
     """
     g = prepare(edges, src, dst, by, distinct, partitions, hub_min_edges, ids, dedupe_on)
     ranks, _ = iterate(g, rounds, damping, reset, checkpoint_every)
@@ -338,7 +362,7 @@ def pagerank_until_converged(edges: DataFrame, tolerance: float = 1e-10, max_rou
     ``tolerance`` or more (or ``max_rounds``): ``(id, rank, rounds)``."""
     g = prepare(edges, src, dst, (), distinct, partitions, hub_min_edges, ids, dedupe_on)
     r = _Rounds(g, damping, reset, checkpoint_every, hold=True)
-    previous = r.ranks = materialize(r.ranks)
+    previous = r.ranks = materialize(r.ranks, g.partitions)
     for _ in range(max_rounds):
         current = r.advance()
         moved = (previous.withColumnRenamed("rank", "old")
@@ -350,7 +374,7 @@ def pagerank_until_converged(edges: DataFrame, tolerance: float = 1e-10, max_rou
         previous = current
         if moved == 0:
             break
-    final = materialize(previous)
+    final = materialize(previous, g.partitions)
     g.release()
     return decode(g, final).withColumn("rounds", F.lit(r.t).cast("int"))
 

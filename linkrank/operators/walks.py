@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from linkrank.operators.rank import RankGraph, materialize
 
 
-def _number(df: DataFrame, order: list[str], name: str) -> DataFrame:
+def _number(df: DataFrame, order: list[str], name: str, partitions: int) -> DataFrame:
     """Number rows 0..n-1 in ``order`` without gathering them in one task.
 
     A range sort spreads the rows (a hot key's rows too, since the order
@@ -35,7 +35,8 @@ def _number(df: DataFrame, order: list[str], name: str) -> DataFrame:
     part = F.spark_partition_id()
     tagged = materialize(ranged.select(
         "*", part.alias("_part"),
-        (F.monotonically_increasing_id() - part.cast("bigint") * F.lit(1 << 33)).alias("_pos")))
+        (F.monotonically_increasing_id() - part.cast("bigint") * F.lit(1 << 33)).alias("_pos")),
+        partitions)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
@@ -58,7 +59,7 @@ def random_walk_rank(g: RankGraph, walks_per_vertex: int = 100, seed: int = 1,
         links = links.unionByName(g.hot.select(*g.s, *g.d, "n"))
     # One row per edge of the bag, numbered in source order.
     bag = links.select(*g.s, *g.d, F.explode(F.sequence(F.lit(1), F.col("n"))).alias("_copy"))
-    edges = materialize(_number(bag, [*g.s, *g.d, "_copy"], "eid"))
+    edges = materialize(_number(bag, [*g.s, *g.d, "_copy"], "eid", g.partitions), g.partitions)
     per_src = edges.groupBy(*g.s).agg(F.min("eid").alias("first"),
                                       F.count(F.lit(1)).alias("deg"))
     vertices = (links.select(*[F.col(a).alias(b) for a, b in zip(g.s, v)])
@@ -66,7 +67,7 @@ def random_walk_rank(g: RankGraph, walks_per_vertex: int = 100, seed: int = 1,
                 .distinct())
     info = vertices.join(per_src.select(*[F.col(a).alias(b) for a, b in zip(g.s, v)],
                                         "first", "deg"), v, "left")
-    nodes = materialize(_number(info, v, "vid").fillna(0, ["deg", "first"]))
+    nodes = materialize(_number(info, v, "vid", g.partitions).fillna(0, ["deg", "first"]), g.partitions)
     n_vertices = nodes.count()
     n_edges = edges.count()
     # Every place a step can lead, under one number: edge e leads to its
@@ -75,11 +76,11 @@ def random_walk_rank(g: RankGraph, walks_per_vertex: int = 100, seed: int = 1,
         edges.select("eid", *[F.col(a).alias(b) for a, b in zip(g.d, v)]).join(nodes, v)
         .select(F.col("eid").alias("target"), *v, "first", "deg")
         .unionByName(nodes.select((F.col("vid") + F.lit(n_edges)).alias("target"),
-                                  *v, "first", "deg")))
+                                  *v, "first", "deg")), g.partitions)
     walkers = materialize(nodes.select(
         *v, "first", "deg", "vid",
         F.explode(F.sequence(F.lit(0), F.lit(walks_per_vertex - 1))).alias("_j")).select(
-        *v, "first", "deg", (F.col("vid") * F.lit(walks_per_vertex) + F.col("_j")).alias("walk")))
+        *v, "first", "deg", (F.col("vid") * F.lit(walks_per_vertex) + F.col("_j")).alias("walk")), g.partitions)
     visits = [walkers.groupBy(*v).agg(F.count(F.lit(1)).alias("visits"))]
     stop_below = int(round((1.0 - damping) * (1 << 62)))
     step = 0
@@ -91,7 +92,7 @@ def random_walk_rank(g: RankGraph, walks_per_vertex: int = 100, seed: int = 1,
             F.lit(n_edges) + pick % F.lit(n_vertices))
         walkers = materialize(walkers.where(coin >= F.lit(stop_below))
                               .select("walk", target.alias("target"))
-                              .join(targets, "target").select(*v, "first", "deg", "walk"))
+                              .join(targets, "target").select(*v, "first", "deg", "walk"), g.partitions)
         visits.append(walkers.groupBy(*v).agg(F.count(F.lit(1)).alias("visits")))
     total = visits[0]
     for part in visits[1:]:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -74,3 +75,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def default_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int):
+    """Plan the shuffles of the actions run inside with ``n`` partitions.
+
+    The rank loop keeps its link table in ``n`` hash partitions; planning each
+    round's aggregation with the same count lands the ranks in that layout, so
+    no round moves a link row or re-shuffles the ranks.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
