@@ -391,9 +391,10 @@ def _last_recorded_round(spark, state: str) -> int:
     return -1 if last is None else int(last)
 
 
-def _record_round(spark, state: str, t: int, ranks: DataFrame) -> DataFrame:
+def _record_round(spark, state: str, t: int, ranks: DataFrame, partitions: int) -> DataFrame:
     path = f"{state}/ranks/round={t:05d}"
-    ranks.write.mode("overwrite").parquet(path)
+    with shuffle_partitions(spark, partitions):
+        ranks.write.mode("overwrite").parquet(path)
     # The progress mark is written only after the ranks are committed.
     (spark.createDataFrame([(t,)], "finished int").coalesce(1)
      .write.mode("overwrite").json(f"{state}/progress/round={t:05d}"))
@@ -420,12 +421,12 @@ def pagerank_resumable(edges: DataFrame, state: str, rounds: int = ROUNDS,
         ranks = spark.read.parquet(f"{state}/ranks/round={done:05d}")
     else:
         done = 0
-        ranks = _record_round(spark, state, 0, initial(g))
+        ranks = _record_round(spark, state, 0, initial(g), g.partitions)
     hubs = hub_ranks(g, ranks)
     t = done
     while t < rounds and (stop_after is None or t < stop_after):
         t += 1
-        ranks = _record_round(spark, state, t, step(g, ranks, hubs, damping, reset))
+        ranks = _record_round(spark, state, t, step(g, ranks, hubs, damping, reset), g.partitions)
         hubs = hub_ranks(g, ranks)
     g.release()
     return decode(g, ranks, sources=t == 0)

@@ -30,6 +30,20 @@ def approx_distinct(col: Column, rsd: float) -> Column:
     return F.approx_count_distinct(col, rsd).cast("double")
 
 
+def approx_distinct_total(df: DataFrame, column: str, groups: int = 64,
+                          rsd: float = 0.01) -> DataFrame:
+    """``(estimate)``: distinct values of ``column`` by stochastic averaging.
+
+    Values are split into ``groups`` by a Murmur3 hash (independent of the
+    xxHash64 inside HyperLogLog++), each group is estimated with small
+    sketches, and the estimates are added: the relative error of the total
+    is about ``rsd / sqrt(groups)``, and the groups merge in parallel.
+    """
+    group = F.pmod(F.hash(F.col(column)), F.lit(groups))
+    per_group = df.groupBy(group.alias("_g")).agg(F.approx_count_distinct(column, rsd).alias("_e"))
+    return per_group.agg(F.sum("_e").cast("double").alias("estimate"))
+
+
 def approx_quantiles(df: DataFrame, col: str, qs: Sequence[float], accuracy: int = 10_000,
                      name: str | None = None) -> DataFrame:
     """``(q, <name>)``: one row per quantile level, each answer a value of ``col``.

@@ -17,7 +17,7 @@ def approx_distinct_vertices(spark: SparkSession, base: str) -> DataFrame:
     """
     e = dump.raw_edges(spark, base)
     ids = e.select(F.explode(F.array("src", "dst")).alias("id"))
-    return ids.agg(sketches.approx_distinct(F.col("id"), 0.004).alias("vertices"))
+    return sketches.approx_distinct_total(ids, "id").withColumnRenamed("estimate", "vertices")
 
 
 def approx_distinct_per_dump(spark: SparkSession, base: str) -> DataFrame:
