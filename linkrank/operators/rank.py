@@ -165,9 +165,10 @@ def prepare(edges: DataFrame, src: str = "src", dst: str = "dst", by: Sequence[s
         if hot is not None:
             hot.count()
     pairs.unpersist()
-    return RankGraph(edges=edges if ids is None else ids, src=src, dst=dst, group=group, s=s, d=d, v=v, partitions=n,
-                     distinct=distinct, pairs=pairs, degrees=degrees, cold=cold, hot=hot,
-                     hot_keys=hot_keys, integral=is_integral(dtype))
+    return RankGraph(edges=edges if ids is None else ids, src=src, dst=dst, group=group,
+                     s=s, d=d, v=v, partitions=n, distinct=distinct, pairs=pairs,
+                     degrees=degrees, cold=cold, hot=hot, hot_keys=hot_keys,
+                     integral=is_integral(dtype))
 
 
 def _param(value: float | str) -> Column:

@@ -80,7 +80,8 @@ def random_walk_rank(g: RankGraph, walks_per_vertex: int = 100, seed: int = 1,
     walkers = materialize(nodes.select(
         *v, "first", "deg", "vid",
         F.explode(F.sequence(F.lit(0), F.lit(walks_per_vertex - 1))).alias("_j")).select(
-        *v, "first", "deg", (F.col("vid") * F.lit(walks_per_vertex) + F.col("_j")).alias("walk")), g.partitions)
+        *v, "first", "deg", (F.col("vid") * F.lit(walks_per_vertex) + F.col("_j")).alias("walk")),
+        g.partitions)
     visits = [walkers.groupBy(*v).agg(F.count(F.lit(1)).alias("visits"))]
     stop_below = int(round((1.0 - damping) * (1 << 62)))
     step = 0
