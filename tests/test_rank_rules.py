@@ -145,3 +145,26 @@ def test_single_round_parts_match_the_loop(spark):
         ranks = graph.rank_step(links, ranks)
     loop = as_dict(rank.pagerank(e))
     assert as_dict(ranks) == pytest.approx(loop, rel=1e-12)
+
+
+def test_hub_with_a_third_of_the_edges_is_split(spark):
+    # A generated graph: one source starts a third of all edges.
+    n = 30_000
+    e = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hub"))
+         .otherwise(F.concat(F.lit("v"), (F.col("id") % 997).cast("string"))).alias("src"),
+        F.concat(F.lit("v"), ((F.col("id") * 7919) % 19997).cast("string")).alias("dst"))
+    e = e.unionByName(spark.createDataFrame([("v1", "hub"), ("v2", "hub")], "src string, dst string"))
+    g = rank.prepare(e, partitions=8, hub_min_edges=0)
+    assert g.hot is not None
+    hubs = g.hot_keys.collect()
+    assert 1 <= len(hubs) <= 2 * 8
+    sizes = [r["count"] for r in g.cold.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= 2 * (sum(sizes) / len(sizes))
+    split, _ = rank.iterate(g)
+    got = {r.id: r.rank for r in rank.decode(g, split).collect()}
+    g.release()
+    whole = as_dict(rank.pagerank(e, partitions=8, hub_min_edges=10**12))
+    assert got.keys() == whole.keys()
+    for k in whole:
+        assert got[k] == pytest.approx(whole[k], rel=1e-12)
