@@ -104,3 +104,25 @@ def category_classifier_accuracy(spark: SparkSession, base: str) -> DataFrame:
     """One row: held-out accuracy of the category classifier, the held-out
     majority share it must beat, and the held-out and training counts."""
     return _classified(spark, base).report
+
+
+def _predicted(spark: SparkSession, base: str):
+    from linkrank.operators import predict
+
+    le = link_edges(spark, base)
+    links = (le.where(F.col("dst_id").isNotNull() & (F.col("src_id") != F.col("dst_id")))
+             .select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), "found_at"))
+    cats = (resources(spark, base).where(F.col("category").isNotNull())
+            .select(F.col("resource_id").alias("id"), "category"))
+    return predict.reverse_links(links, cats)
+
+
+def link_prediction(spark: SparkSession, base: str) -> DataFrame:
+    """``(src, dst, score)``: every absent reverse of a crawl link, scored by how
+    likely it is to appear (a model learned from when reverse links appeared)."""
+    return _predicted(spark, base).scores
+
+
+def link_prediction_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """One row: held-out area under the ROC curve of the link scores, with counts."""
+    return _predicted(spark, base).report

@@ -300,3 +300,19 @@ def test_vertex_embeddings(spark):
     assert np.allclose(vec["x"], vec["y"])
     assert vec["a"] @ vec["b"] > vec["a"] @ vec["f"]
     assert vec["d"] @ vec["e"] > vec["e"] @ vec["x"]
+
+
+def test_link_prediction_scores_every_absent_reverse(spark, tables):
+    from linkrank.plans import crawl
+
+    base = tables / "sf0.01"
+    _, want = duck(base, """
+        WITH p AS (SELECT DISTINCT src_id AS s, dst_id AS d FROM link_edges
+                   WHERE dst_id IS NOT NULL AND src_id <> dst_id)
+        SELECT d, s FROM p WHERE (d, s) NOT IN (SELECT s, d FROM p)""")
+    rows = crawl.link_prediction(spark, str(base)).collect()
+    assert sorted((r.src, r.dst) for r in rows) == sorted(want)
+    assert all(0.0 <= r.score <= 1.0 for r in rows)
+    report = crawl.link_prediction_accuracy(spark, str(base)).first()
+    assert report.heldout > 0 and report.trained > 0
+    assert 0.0 <= report.heldout_auc <= 1.0
