@@ -316,3 +316,18 @@ def test_link_prediction_scores_every_absent_reverse(spark, tables):
     report = crawl.link_prediction_accuracy(spark, str(base)).first()
     assert report.heldout > 0 and report.trained > 0
     assert 0.0 <= report.heldout_auc <= 1.0
+
+
+def test_star_components_on_a_long_chain(spark):
+    from linkrank.operators import traverse
+
+    # A chain of 300 vertices listed in shuffled order, a triangle and an isolated vertex.
+    chain = [((i * 37) % 300 + 1000, ((i * 37) % 300) + 1001) for i in range(300)]
+    links = chain + [(5, 6), (6, 7), (7, 5)]
+    e = spark.createDataFrame(links, "src bigint, dst bigint")
+    vertices = spark.createDataFrame([(v,) for pair in links for v in pair] + [(42,)], "id bigint")
+    got = {r.id: r.component for r in traverse.star_components(e, vertices).collect()}
+    ends = {a for a, _ in chain} | {b for _, b in chain}
+    want = {v: min(ends) for v in ends}
+    want.update({5: 5, 6: 5, 7: 5, 42: 42})
+    assert got == want
