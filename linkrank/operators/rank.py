@@ -23,8 +23,8 @@ How it runs on Spark
   aggregation are hash-partitioned by the same key with the same count, so
   the per-round join moves no link rows: the only shuffle of a round is the
   contributions' (after map-side partial sums).
-* Hub sources, whose out-edges would overload one partition (more than half
-  a partition's fair share, and at least ``hub_min_edges``), are split off. Their edges stay spread by
+* Hub sources, whose link-table rows would overload one partition (more than
+  half a partition's fair share, and at least ``hub_min_edges``), are split off. Their edges stay spread by
   (source, target) and meet their ranks through a broadcast of at most
   ``2 * partitions`` rows: a size bound that holds by construction, since
   hub degrees sum to at most the edge count.
@@ -76,8 +76,8 @@ class RankGraph:
 
 HUB_MIN_EDGES = 1_000_000
 # Without an explicit partition count, the link table gets about this many
-# edges per partition (a few tens of megabytes of fixed-width rows), between
-# the number of cores and spark.sql.shuffle.partitions.
+# rows (folded links) per partition (a few tens of megabytes of fixed-width
+# rows), between the number of cores and spark.sql.shuffle.partitions.
 EDGES_PER_PARTITION = 1_000_000
 
 
@@ -94,10 +94,10 @@ def prepare(edges: DataFrame, src: str = "src", dst: str = "dst", by: Sequence[s
             dedupe_on: str | None = None) -> RankGraph:
     """Fold, weight, split and cache the links of ``edges`` for the rank loop.
 
-    A source is a hub when its out-edges exceed half a partition's fair share
-    (``total / (2 * partitions)``) and also ``hub_min_edges``; below that a
-    hub's edges are cheap enough for one task and splitting would only add a
-    small job per round.
+    A source is a hub when its rows in the link table (its distinct targets)
+    exceed half a partition's fair share (``rows / (2 * partitions)``) and also
+    ``hub_min_edges``; below that a hub's rows are cheap enough for one task and
+    splitting would only add a checkpoint and a small job per round.
 
     ``ids`` optionally names another DataFrame with the same ``src``/``dst``
     columns to read string ids back from; any table with the same set of ids
@@ -131,9 +131,12 @@ def prepare(edges: DataFrame, src: str = "src", dst: str = "dst", by: Sequence[s
         encoded = encoded.distinct()
     pairs = encoded.groupBy(*group, *s, *d).agg(F.count(F.lit(1)).alias("n")).persist()
     deg_col = F.count(F.lit(1)) if distinct else F.sum("n")
-    degrees = pairs.groupBy(*group, *s).agg(deg_col.cast("bigint").alias("deg")).persist()
+    # deg is the rank divisor; rows is what a source puts into the link table
+    # (its distinct targets), which is what can overload a partition.
+    degrees = pairs.groupBy(*group, *s).agg(deg_col.cast("bigint").alias("deg"),
+                                            F.count(F.lit(1)).alias("rows")).persist()
 
-    stats = degrees.agg(F.sum("deg").alias("total"), F.max("deg").alias("top")).first()
+    stats = degrees.agg(F.sum("rows").alias("total"), F.max("rows").alias("top")).first()
     total, top = (stats["total"] or 0), (stats["top"] or 0)
     n = partitions or loop_partitions(spark, total)
     threshold = max(total / (2.0 * n), float(hub_min_edges))
@@ -142,7 +145,7 @@ def prepare(edges: DataFrame, src: str = "src", dst: str = "dst", by: Sequence[s
     cols = [*group, *s, *d]
     hot = hot_keys = None
     if total and top > threshold:
-        hot_deg = degrees.where(F.col("deg") > F.lit(threshold))
+        hot_deg = degrees.where(F.col("rows") > F.lit(threshold)).drop("rows")
         hot_keys = hot_deg.select(*group, *[F.col(a).alias(b) for a, b in zip(s, v)])
         cold_pairs = pairs.join(F.broadcast(hot_deg.select(*group, *s)), [*group, *s], "left_anti")
         hot = (pairs.join(F.broadcast(hot_deg), [*group, *s])
@@ -150,9 +153,9 @@ def prepare(edges: DataFrame, src: str = "src", dst: str = "dst", by: Sequence[s
     else:
         cold_pairs = pairs
     # The hash layout by source is the last step, so the cache keeps exactly it.
+    cold_deg = degrees.where(F.col("rows") <= F.lit(threshold)) if hot is not None else degrees
     cold = (cold_pairs
-            .join(degrees.where(F.col("deg") <= F.lit(threshold)) if hot is not None else degrees,
-                  [*group, *s])
+            .join(cold_deg.drop("rows"), [*group, *s])
             .select(*cols, weight, "n")
             .repartition(n, *group, *s)
             .sortWithinPartitions(*group, *s))
@@ -265,15 +268,21 @@ def decode(g: RankGraph, ranks: DataFrame, extra: Sequence[str] = (),
     return ranks.join(ids, g.v).select(*extra, *g.group, "id", "rank")
 
 
+# When every round must be materialised, a round is cached and the chain of
+# cached rounds is cut by a checkpoint this often. (A cached round's plan
+# embeds the previous round's adaptive plan twice, initial and final, so plan
+# descriptions double with each cached round until the next checkpoint.)
+CACHED_CHAIN = 3
+
+
 class _Rounds:
     """Runs rounds one after another, keeping plans short.
 
     Without hubs, rounds are chained lazily and checkpointed every few rounds.
     When every round must be materialised (hubs, whose ranks are gathered
-    after each round, or a caller that inspects each round), every round is
-    checkpointed: the next plan then starts from a plain leaf. (Caching each
-    round instead would nest each round's adaptive plan in the next, and
-    describing such plans costs twice as much with every round.)
+    after each round, or a caller that inspects each round), each round is
+    cached and every ``CACHED_CHAIN``-th round checkpointed instead; the two
+    newest cached rounds are kept.
     """
 
     def __init__(self, g: RankGraph, damping, reset, checkpoint_every: int, hold: bool = False):
@@ -282,17 +291,32 @@ class _Rounds:
         self.ranks = initial(g)
         self.hubs = initial_hub_ranks(g)
         self.t = 0
+        self._held: list[DataFrame] = []
 
     def advance(self, checkpoint: bool = False) -> DataFrame:
         self.t += 1
         nxt = step(self.g, self.ranks, self.hubs, self.damping, self.reset)
-        if checkpoint or self.hold or self.g.hot is not None or self.t % self.every == 0:
+        each_round = self.hold or self.g.hot is not None
+        every = min(self.every, CACHED_CHAIN) if each_round else self.every
+        if checkpoint or self.t % every == 0:
             nxt = materialize(nxt, self.g.partitions)
+        elif each_round:
+            with shuffle_partitions(nxt.sparkSession, self.g.partitions):
+                nxt = nxt.persist()
+                nxt.count()
+            self._held.append(nxt)
         if self.g.hot is not None:
             self.hubs = hub_ranks(self.g, nxt)
         self.ranks = nxt
+        while len(self._held) > 2:
+            self._held.pop(0).unpersist()
         return nxt
 
+    def release(self) -> None:
+        for df in self._held:
+            df.unpersist()
+        self._held = []
+
 
 def iterate(g: RankGraph, rounds: int = ROUNDS, damping: float | str = DAMPING,
             reset: float | str = RESET, checkpoint_every: int = 5,
@@ -310,6 +334,7 @@ def iterate(g: RankGraph, rounds: int = ROUNDS, damping: float | str = DAMPING,
             history.append(ranks)
     if rounds == 0 and not keep_rounds:
         r.ranks = materialize(r.ranks, g.partitions)
+    r.release()
     return r.ranks, history
 
 
@@ -376,6 +401,7 @@ def pagerank_until_converged(edges: DataFrame, tolerance: float = 1e-10, max_rou
         if moved == 0:
             break
     final = materialize(previous, g.partitions)
+    r.release()
     g.release()
     return decode(g, final).withColumn("rounds", F.lit(r.t).cast("int"))
 
