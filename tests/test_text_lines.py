@@ -135,3 +135,17 @@ def test_white_space_is_exactly_pythons(spark):
         assert got[c][1] == ws, hex(c)
         assert (got[c][2] == "") == ws, hex(c)
     assert sys.maxunicode > 0x3100
+
+
+def test_utc_day_ignores_the_session_time_zone(spark):
+    from linkrank.functions.time import utc_day
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        row = spark.sql("SELECT timestamp'2026-06-01 23:30:00+00:00' AS a, "
+                        "timestamp'2026-06-02 00:30:00+00:00' AS b").select(
+            utc_day(F.col("a")).alias("a"), utc_day(F.col("b")).alias("b")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (row.a.isoformat(), row.b.isoformat()) == ("2026-06-01", "2026-06-02")
