@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import defaultdict, deque
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from compare import duck
 
-FOLDER = "sf0.001"
+FOLDER = os.environ.get("LINKRANK_ANALYTICS_FOLDER", "sf0.001")
 
 
 @pytest.fixture(scope="module")
