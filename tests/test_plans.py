@@ -45,7 +45,7 @@ def test_crawl_scan_reads_two_columns(spark, tables):
                          for s in scans)
 
 
-def test_top3_per_run_limits_before_the_shuffle(spark, tables):
+def test_best_per_run_limits_before_the_shuffle(spark, tables):
     plan = rank_files.rank_lines_top3(spark, str(tables / "sf0.001"))._jdf.queryExecution() \
         .executedPlan().toString()
     assert "WindowGroupLimit" in plan

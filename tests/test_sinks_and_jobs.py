@@ -101,11 +101,11 @@ def test_resume_continues_from_the_last_round(spark, scratch):
     assert sorted(p.name for p in (Path(state) / "progress").iterdir()) == before
 
 
-def test_export_lines_feed_the_top3_reader(spark, scratch):
+def test_export_lines_feed_the_best_three_reader(spark, scratch):
     src = _write_dump(scratch, DUMP)
     out = str(scratch / "lines")
     jobs.export_job(spark, src, out)
-    top = [(r.position, r.entity) for r in jobs.top3_job(spark, out).collect()]
+    top = [(r.position, r.entity) for r in jobs.best_three_job(spark, out).collect()]
     order = [e for _, e in sorted(top)]
     # a and d tie, so their order is the order of the exported lines.
     assert order[0] == "c" and sorted(order[1:]) == ["a", "d"]

@@ -90,14 +90,14 @@ def test_bad_rank_number_fails_naming_its_line(spark):
         rank_lines.parse_rank_lines(lines).collect()
 
 
-def test_top3_ties_keep_file_order_and_zero_never_places(spark):
-    from linkrank.plans.rank_files import top3_per_run
+def test_best_three_ties_keep_file_order_and_zero_never_places(spark):
+    from linkrank.plans.rank_files import best_per_run
 
     runs = {"r1": [0.2, 0.9, 0.5, 0.7], "r2": [0.5, 0.5, 0.5, 0.5], "r3": [0.5, 0.0]}
     rows = [(run, i, f"e{i}", v) for run, vals in runs.items() for i, v in enumerate(vals)]
     df = spark.createDataFrame(rows, "run string, line_id bigint, entity string, rank double")
     got = {}
-    for r in top3_per_run(df).collect():
+    for r in best_per_run(df).collect():
         got.setdefault(r.run, []).append((r.position, r.entity))
     assert sorted(got["r1"]) == [(1, "e1"), (2, "e3"), (3, "e2")]
     assert sorted(got["r2"]) == [(1, "e0"), (2, "e1"), (3, "e2")]
