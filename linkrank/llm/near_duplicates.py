@@ -55,39 +55,48 @@ def _sketched(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
             ["doc_id", "text_key", "n_shingles", "set_key", "registers"])
 
 
-def _stars(near: np.ndarray, ids: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Links from the members of each connected part of a boolean matrix to its least id."""
-    open_ = np.ones(len(ids), dtype=bool)
-    for first in np.argsort(ids):
-        if open_[first]:
-            part = np.zeros(len(ids), dtype=bool)
-            edge = np.array([first])
-            while len(edge):
-                part[edge] = True
-                edge = np.flatnonzero(near[edge].any(0) & ~part)
-            open_ &= ~part
-            yield from ((int(i), int(ids[first])) for i in ids[part] if i != ids[first])
-
-
-def _likely_links(rows: pd.DataFrame, least: float) -> pd.DataFrame:
-    """For whole buckets of sketches: stars over the classes that the estimate connects."""
-    rows = rows.sort_values("bucket")
-    ids, sizes = rows["class_id"].to_numpy(), rows["n_shingles"].to_numpy(dtype=np.float64)
-    registers = np.frombuffer(b"".join(rows["registers"]), dtype=np.uint8).reshape(len(rows), -1)
-    keys = rows["bucket"].to_numpy()
-    cuts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1], [True])))
-    links: set[tuple[int, int]] = set()
-    for start, end in zip(cuts[:-1], cuts[1:]):
-        mine, n = registers[start:end].astype(np.int16), sizes[start:end]
-        near = np.zeros((end - start, end - start), dtype=bool)
-        for i in range(end - start):
-            apart = mine - mine[i]
-            greater, less = (apart < 0).sum(1), (apart > 0).sum(1)
-            near[i] = similarity(greater, less, mine.shape[1] - greater - less,
-                                 np.full(len(n), n[i]), n) >= np.minimum(least, np.minimum(n, n[i]) / np.maximum(n, n[i]))
-            near[i] &= np.minimum(n, n[i]) >= least * np.maximum(n, n[i])
-        links.update(_stars(near, ids[start:end]))
-    return pd.DataFrame(sorted(links), columns=["a", "b"]).astype("int64")
+def _pairs(buckets: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """The distinct pairs (smaller number first) of members that share a bucket."""
+    order = np.argsort(buckets, kind="stable")
+    buckets, members = buckets[order], members[order]
+    cuts = np.flatnonzero(np.concatenate(([True], buckets[1:] != buckets[:-1], [True])))
+    found = []
+    for size in np.unique(np.diff(cuts)):  # all buckets of one size at once
+        held = members[cuts[:-1][np.diff(cuts) == size, None] + np.arange(size)]
+        one, two = np.triu_indices(size, 1)
+        for at in range(0, len(held), max(1, 1_000_000 // (size * size))):
+            some = held[at:at + max(1, 1_000_000 // (size * size))]
+            found.append(np.unique(np.stack([np.minimum(some[:, one], some[:, two]).ravel(),
+                                             np.maximum(some[:, one], some[:, two]).ravel()]), axis=1))
+    return np.unique(np.concatenate(found, axis=1), axis=1)
+
+
+def _likely_links(rows: pd.DataFrame, percent: int, least: float) -> pd.DataFrame:
+    """For whole buckets of sketches: a forest over the classes that the estimate connects."""
+    ids, first, number = np.unique(rows["class_id"].to_numpy(), return_index=True, return_inverse=True)
+    registers = np.frombuffer(b"".join(rows["registers"].iloc[first]), np.uint8).reshape(len(ids), -1)
+    sizes = rows["n_shingles"].to_numpy(dtype=np.float64)[first]
+    a, b = _pairs(rows["bucket"].to_numpy(), number)
+    alike = 100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b])
+    a, b = a[alike], b[alike]
+    root = np.arange(len(ids))
+
+    def top(i: int) -> int:
+        while root[i] != i:
+            root[i] = root[root[i]]
+            i = root[i]
+        return i
+
+    for at in range(0, len(a), 10_000):
+        x, y = a[at:at + 10_000], b[at:at + 10_000]
+        greater, less = (registers[x] > registers[y]).sum(1), (registers[x] < registers[y]).sum(1)
+        near = similarity(greater, less, registers.shape[1] - greater - less, sizes[x], sizes[y]) >= least
+        for i, j in zip(x[near].tolist(), y[near].tolist()):
+            i, j = top(i), top(j)
+            root[max(i, j)] = min(i, j)
+    tops = np.array([top(i) for i in range(len(ids))], dtype=np.int64)
+    linked = tops != np.arange(len(ids))
+    return pd.DataFrame({"a": ids[linked], "b": ids[tops[linked]]})
 
 
 def confirmed_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -154,11 +163,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = WIDTH,
     shared = settle(banded.groupBy("bucket").agg(F.count("*").alias("size"), F.min("class_id").alias("least"))
                     .where("size > 1"))
     members = settle(banded.join(shared, "bucket"))
+    # Buckets with the same least member hold much the same pairs, so they meet in one frame.
     error = (percent / 100 * (1 - percent / 100) / (BANDS * ROWS)) ** 0.5
     frames = 1 + members.count() // 20_000
     likely = (members.where(F.col("size") <= large_bucket).join(classes.drop("set_key"), "class_id")
-              .groupBy(F.pmod("bucket", F.lit(frames)).alias("frame"))
-              .applyInPandas(lambda rows: _likely_links(rows, percent / 100 - 5 * error), LINKS))
+              .groupBy(F.pmod(F.xxhash64("least"), F.lit(frames)).alias("frame"))
+              .applyInPandas(lambda rows: _likely_links(rows, percent, percent / 100 - 5 * error), LINKS))
     blocks = components(likely.unionAll(members.where(F.col("size") > large_bucket)
                                         .select(F.col("class_id").alias("a"), F.col("least").alias("b"))))
     blocks = settle(blocks.select(F.col("a").alias("class_id"), F.col("b").alias("block"))
