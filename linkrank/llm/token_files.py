@@ -15,9 +15,11 @@ files and no rows.
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,8 +35,8 @@ BATCH = 64
 FILES = "part int, path string, n_docs long, n_tokens long"
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Cuts where the tokenizer's own split pattern always cuts: before the last of some white space.
-_PIECE = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+#: Words, and what follows them up to white space: the tokenizer's own split pattern cuts there too.
+_PIECE = re.compile(rf" ?[^\W\d_]+|[^{_SPACE}]+| [^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
 class PieceEncoder:
@@ -45,6 +47,7 @@ class PieceEncoder:
     """
 
     def __init__(self, path: str, most_pieces: int = 400_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already fills the cores
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -56,11 +59,12 @@ class PieceEncoder:
         split = [_PIECE.findall(t or "") for t in texts]
         if len(self.known) > self.most_pieces:
             self.known.clear()
-        new = list({p for pieces in split for p in pieces if p not in self.known})
-        for at in range(0, len(new), 10_000):
-            some = new[at:at + 10_000]
+        new = list(set().union(*split).difference(self.known))
+        code = "H" if self.kind is np.uint16 else "I"
+        for at in range(0, len(new), 2_000):
+            some = new[at:at + 2_000]
             encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update((p, np.array(e.ids, self.kind).tobytes()) for p, e in zip(some, encoded))
+            self.known.update((p, array(code, e.ids).tobytes()) for p, e in zip(some, encoded))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), self.kind) for pieces in split]
 
 
