@@ -41,7 +41,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.keys import decode_dictionary, is_integral, key_parts, key_width
-from linkrank.session import checkpoint_dir, default_partitions, shuffle_partitions
+from linkrank.session import checkpoint_dir, shuffle_partitions
 
 DAMPING = 0.85
 RESET = 0.15
@@ -77,7 +77,7 @@ class RankGraph:
 HUB_MIN_EDGES = 1_000_000
 # Without an explicit partition count, the link table gets about this many
 # rows (folded links) per partition (a few tens of megabytes of fixed-width
-# rows), between the number of cores and spark.sql.shuffle.partitions.
+# rows), and at least one partition per core.
 EDGES_PER_PARTITION = 1_000_000
 
 
@@ -85,7 +85,7 @@ def loop_partitions(spark, edges: int) -> int:
     """Partition count of the link table for ``edges`` edges."""
     cores = spark.sparkContext.defaultParallelism
     wanted = -(-edges // EDGES_PER_PARTITION)
-    return max(cores, min(default_partitions(spark), wanted))
+    return max(cores, wanted)
 
 
 def prepare(edges: DataFrame, src: str = "src", dst: str = "dst", by: Sequence[str] = (),
@@ -428,6 +428,33 @@ def _record_round(spark, state: str, t: int, ranks: DataFrame, partitions: int)
     return spark.read.parquet(path)
 
 
+class OtherState(ValueError):
+    """The recorded rounds come from another input or other settings."""
+
+
+def _claim_state(spark, state: str, settings: str) -> None:
+    """Record what the rounds under ``state`` are computed from, or check it."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        known = spark.read.schema("settings string").json(f"{state}/settings").first()
+    except AnalysisException:
+        known = None
+    if known is None:
+        (spark.createDataFrame([(settings,)], "settings string").coalesce(1)
+         .write.mode("overwrite").json(f"{state}/settings"))
+    elif known["settings"] != settings:
+        raise OtherState(f"{state} holds rounds of {known['settings']}, not of {settings}")
+
+
+def _links_digest(g: RankGraph) -> str:
+    """Count and hash sum of the link table, equal for equal inputs in any order."""
+    links = g.cold if g.hot is None else g.cold.unionByName(g.hot)
+    row = links.agg(F.count(F.lit(1)).alias("n"),
+                    F.sum(F.shiftright(F.xxhash64(*g.s, *g.d, "n"), 20)).alias("h")).first()
+    return f"{row['n']} links {row['h'] or 0}"
+
+
 def pagerank_resumable(edges: DataFrame, state: str, rounds: int = ROUNDS,
                        damping: float = DAMPING, reset: float = RESET, distinct: bool = False,
                        partitions: int | None = None, src: str = "src", dst: str = "dst",
@@ -438,12 +465,15 @@ def pagerank_resumable(edges: DataFrame, state: str, rounds: int = ROUNDS,
     After each round the ranks and the round number are written durably (ranks
     first, then a progress mark). Started again with the same input and state,
     the job continues after the last recorded round; a finished state is not
-    recomputed. ``stop_after`` ends the run after that round (for staged runs).
+    recomputed, and fewer ``rounds`` than recorded give that round's ranks. The
+    state names its input and settings; with others the job raises
+    :class:`OtherState`. ``stop_after`` ends the run after that round (for staged runs).
     Returns ``(id, rank)`` of the last round run.
     """
     spark = edges.sparkSession
     g = prepare(edges, src, dst, (), distinct, partitions, hub_min_edges, ids, dedupe_on)
-    done = _last_recorded_round(spark, state)
+    _claim_state(spark, state, f"{_links_digest(g)}, damping {damping}, reset {reset}, distinct {distinct}")
+    done = min(_last_recorded_round(spark, state), rounds if stop_after is None else min(rounds, stop_after))
     if done >= 0:
         ranks = spark.read.parquet(f"{state}/ranks/round={done:05d}")
     else:
