@@ -44,28 +44,39 @@ def features(text: str | None) -> np.ndarray:
     return np.unique(np.array([crc32(n.encode("utf-8", "surrogatepass")) % SLOTS for n in names], np.int32))
 
 
-def fit(rows: list[np.ndarray], good: np.ndarray, rounds: int = 200, penalty: float = 1e-4) -> np.ndarray:
-    """Logistic regression weights, the last one the intercept, by gradient descent with momentum."""
-    slots = np.concatenate(rows)
-    sizes = np.array([len(r) for r in rows])
-    owner = np.repeat(np.arange(len(rows)), sizes)
-    # Rare words tell texts apart, not classes: they would only be learned by heart.
-    seen = np.bincount(slots, minlength=SLOTS)
-    used = seen[slots] >= max(3, len(rows) // 1000)
+def fit(rows: list[np.ndarray], good: np.ndarray, rounds: int = 300, least_z: float = 4.0,
+        penalty: float = 1e-4) -> np.ndarray:
+    """Logistic regression weights, the last one the intercept.
+
+    Only features whose share differs between the classes by ``least_z``
+    standard errors take part; all others would be learned by heart. Accelerated
+    gradient steps have the length that the data's largest curvature allows.
+    """
+    n = len(rows)
+    slots, owner = np.concatenate(rows), np.repeat(np.arange(n), [len(r) for r in rows])
+    seen, seen_good = np.bincount(slots, minlength=SLOTS), np.bincount(slots, good[owner], SLOTS)
+    n_good = good.sum()
+    share = seen / n
+    error = np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / n_good + 1 / (n - n_good)))
+    telling = (np.abs(seen_good / n_good - (seen - seen_good) / (n - n_good)) >= least_z * error) & (seen >= 5)
+    used = telling[slots]
     slots, owner = slots[used], owner[used]
-    scale = 1 / np.sqrt(np.maximum(seen, 1) * (1 - np.minimum(seen / len(rows), 0.99)))
-    share = np.clip(good.mean(), 1e-6, 1 - 1e-6)
-    weights, speed, bias = np.zeros(SLOTS), np.zeros(SLOTS), np.log(share / (1 - share))
-    for _ in range(rounds):
-        z = np.bincount(owner, (weights * scale)[slots], len(rows)) + bias
-        error = good - 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-        step = np.bincount(slots, error[owner], SLOTS) * scale - penalty * len(rows) * weights
-        speed = 0.9 * speed + 0.1 * step
-        weights, bias = weights + speed, bias + 2 * error.mean()
-    return np.append(weights * scale, bias).astype(np.float32)
-
-
-def train(docs: DataFrame, labels: DataFrame, most_labels: int = 10_000) -> np.ndarray | None:
+    dot = lambda w: np.bincount(owner, w[slots], n) + w[SLOTS]
+    back = lambda e: np.append(np.bincount(slots, e[owner], SLOTS), e.sum())
+
+    curve = np.append(telling.astype(float), 1.0)
+    for _ in range(20):
+        curve = back(dot(curve / np.linalg.norm(curve)))
+    step = 1 / (0.25 * np.linalg.norm(curve) * 1.05 + penalty * n)
+    weights = ahead = np.append(np.zeros(SLOTS), np.log(n_good / (n - n_good)))
+    for k in range(rounds):
+        miss = good - 1 / (1 + np.exp(-np.clip(dot(ahead), -30, 30)))
+        new = ahead + step * (back(miss) - penalty * n * ahead)
+        weights, ahead = new, new + k / (k + 3) * (new - weights)
+    return weights.astype(np.float32)
+
+
+def train(docs: DataFrame, labels: DataFrame, most_labels: int = 20_000) -> np.ndarray | None:
     """Weights fitted on labelled documents: ``labels`` holds ``doc_id`` and ``good``.
 
     Labels are picked by a hash of their id. None if only one class is there.
@@ -112,7 +123,7 @@ def _odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def rate_documents(docs: DataFrame, labels: DataFrame, most_labels: int = 10_000) -> DataFrame:
+def rate_documents(docs: DataFrame, labels: DataFrame, most_labels: int = 20_000) -> DataFrame:
     """``doc_id, text_key, text_odds, host_rate, path_rate, good, kept`` for every document.
 
     ``good`` is the probability that text and site give together; documents of
