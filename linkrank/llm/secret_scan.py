@@ -69,13 +69,16 @@ def train(tokens: DataFrame) -> list[float]:
               .where(F.regexp_like("pair", F.lit("^[A-Za-z0-9+/_=-]{2}$")))
               .groupBy("pair", "secret").agg(F.count("*").alias("n")).collect()}
     ratios = []
+    # Letters that ordinary tokens rarely hold are unlikely after any letter.
+    alone = {b: sum(counts.get((a + b, False), 0) for a in LETTERS) + 0.5 for b in LETTERS}
+    total = sum(alone.values())
     for a in LETTERS:
         sums = {s: sum(counts.get((a + b, s), 0) for b in LETTERS) for s in (True, False)}
         # Samples of secrets weigh at most as much as the uniform start: other formats look different.
         scale = min(1.0, n / max(1, sums[True]))
         for b in LETTERS:
             random = (counts.get((a + b, True), 0) * scale + 1) / (sums[True] * scale + n)
-            ordinary = (counts.get((a + b, False), 0) + 0.5) / (sums[False] + 0.5 * n)
+            ordinary = (counts.get((a + b, False), 0) + 5 * alone[b] / total) / (sums[False] + 5)
             ratios.append(math.log(random / ordinary))
     return ratios
 
