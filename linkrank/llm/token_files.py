@@ -43,7 +43,9 @@ class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct piece only once.
 
     The tokenizer treats pieces apart from each other, so the joined ids are
-    those of the whole text. Known pieces are forgotten once there are too many.
+    those of the whole text. Texts that spell out one of its added tokens are
+    the exception and are encoded whole. Known pieces are forgotten once there
+    are too many.
     """
 
     def __init__(self, path: str, most_pieces: int = 400_000):
@@ -51,12 +53,13 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 2**16 else np.uint32
         self.most_pieces, self.known = most_pieces, {}
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        split = [_PIECE.findall(t or "") for t in texts]
+        whole = {i for i, t in enumerate(texts) if t and any(a in t for a in self.added)}
+        split = [[] if i in whole else _PIECE.findall(t or "") for i, t in enumerate(texts)]
         if len(self.known) > self.most_pieces:
             self.known.clear()
         new = list(set().union(*split).difference(self.known))
@@ -65,7 +68,9 @@ class PieceEncoder:
             some = new[at:at + 2_000]
             encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
             self.known.update((p, array(code, e.ids).tobytes()) for p, e in zip(some, encoded))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), self.kind) for pieces in split]
+        return [np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, self.kind) if i in whole
+                else np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), self.kind)
+                for i, pieces in enumerate(split)]
 
 
 def _open(path: str, write: bool = False):

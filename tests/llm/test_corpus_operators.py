@@ -208,6 +208,14 @@ def test_original_spans_point_at_the_words():
     assert contamination.original_spans("Ah, the 文x end!", [(1, 3)]) == [(4, 10)]
 
 
+def test_texts_that_spell_out_an_added_token_are_encoded_like_any_other():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["a  <|endoftext|> b", "<|endoftext|>", "x<|endoftext|>\n\n y", "plain  text"]
+    plain = [Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids for t in texts]
+    assert [ids.tolist() for ids in token_files.PieceEncoder(path).encode(texts)] == plain
+
+
 def test_token_files_give_back_the_ids_of_whole_texts(docs, texts, scratch):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
