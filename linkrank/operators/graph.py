@@ -3,8 +3,8 @@
 Each function is a short DataFrame plan. Counting is done with partial
 (map-side) aggregation, so a hub with a large share of all links does not
 overload one task: only its already-summed counts meet in one place. Joins
-of edges back to a per-source aggregate are plain equi-joins that adaptive
-execution splits when one key dominates (``spark.sql.adaptive.skewJoin``).
+of edges back to a per-source aggregate deal a hub's edges over several tasks
+(:mod:`linkrank.operators.spread`).
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.keys import bucket_of
+from linkrank.operators.spread import PIECE_ROWS, join_spread
 
 
 def distinct_edges(edges: DataFrame) -> DataFrame:
@@ -59,19 +60,21 @@ def initial_ranks(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("id")).distinct().withColumn("rank", F.lit(1.0))
 
 
-def edge_contributions(edges: DataFrame) -> DataFrame:
+def edge_contributions(edges: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """``(line_id, src, dst, contrib)``: each edge's first-round share 1 / deg(src)."""
-    deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    return (edges.join(deg, "src")
-            .select("line_id", "src", "dst", (F.lit(1.0) / F.col("deg")).alias("contrib")))
+    deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+    return (join_spread(edges, deg, "src", deg, piece_rows=piece_rows)
+            .select("line_id", "src", "dst", (F.lit(1.0) / F.col("n")).alias("contrib")))
 
 
-def round_one_totals(edges: DataFrame, damping: float = 0.85, reset: float = 0.15) -> DataFrame:
+def round_one_totals(edges: DataFrame, damping: float = 0.85, reset: float = 0.15,
+                     piece_rows: int = PIECE_ROWS) -> DataFrame:
     """``(id, total, rank)``: summed first-round contributions per target, and the damped rank."""
-    deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = edge_multiplicity(edges).join(deg, "src")
+    deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+    weighted = join_spread(edge_multiplicity(edges).withColumnRenamed("n", "times"), deg, "src", deg,
+                           piece_rows=piece_rows)
     return (weighted.groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("n") / F.col("deg")).alias("total"))
+            .agg(F.sum(F.col("times") / F.col("n")).alias("total"))
             .withColumn("rank", F.col("total") * F.lit(damping) + F.lit(reset)))
 
 

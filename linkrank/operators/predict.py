@@ -26,6 +26,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.operators.spread import join_spread
+
 FEATURES = ["log_out_a", "log_in_a", "log_out_b", "log_in_b", "log_back", "reciprocity_a",
             "same_category"]
 
@@ -51,9 +53,11 @@ def _features(pairs: DataFrame, cands: DataFrame, categories: DataFrame) -> Data
              .agg(F.count(F.lit(1)).alias("recip")))
     deg = (out_deg.join(in_deg, "id", "full_outer").join(recip, "id", "left")
            .join(categories, "id", "left").fillna(0, ["out_deg", "in_deg", "recip"]))
-    a = deg.select(*[F.col(c).alias(f"{c}_a") for c in deg.columns])
-    b = deg.select(*[F.col(c).alias(f"{c}_b") for c in deg.columns])
-    return (cands.join(a, cands.a == a.id_a, "left").join(b, cands.b == b.id_b, "left")
+    named = lambda end: deg.select(F.col("id").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in deg.columns[1:]])
+    # A candidate (a, b) reverses a link b -> a, so a is in as many as link to it and b in as many as it links to.
+    uses = lambda end, n: deg.select(F.col("id").alias(end), F.col(n).alias("n"))
+    with_a = join_spread(cands, named("a"), "a", uses("a", "in_deg"), "left")
+    return (join_spread(with_a, named("b"), "b", uses("b", "out_deg"), "left")
             .select("a", "b",
                     F.log1p(F.coalesce("out_deg_a", F.lit(0))).alias("log_out_a"),
                     F.log1p(F.coalesce("in_deg_a", F.lit(0))).alias("log_in_a"),

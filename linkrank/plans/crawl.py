@@ -33,6 +33,16 @@ def crawl_rank_set(spark: SparkSession, base: str) -> DataFrame:
     return rank.pagerank(crawl_edges(spark, base), distinct=True)
 
 
+def portal_rank(spark: SparkSession, base: str) -> DataFrame:
+    """Bag ranks of the portal's links, most of which may leave one start page.
+
+    Any source with more than half a task's share of the links is split, so no
+    task carries the start page alone, however small the portal.
+    """
+    links = read_table(spark, base, "portal_links").where(F.col("dst_id").isNotNull())
+    return rank.pagerank(links, src="src_id", dst="dst_id", hub_min_edges=0)
+
+
 def crawl_text_rank_bag(spark: SparkSession, base: str) -> DataFrame:
     """The crawl rendered as triple lines and ranked by the text path."""
     rendered = triples.render_triple_lines(crawl_edges(spark, base), "src", "dst",
@@ -83,7 +93,8 @@ def _classified(spark: SparkSession, base: str):
     from linkrank.operators import classify
 
     le = link_edges(spark, base)
-    links = (le.where(F.col("dst_id").isNotNull())
+    # A self-loop would show a vertex its own label.
+    links = (le.where(F.col("dst_id") != F.col("src_id"))
              .groupBy(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
              .agg(F.count(F.lit(1)).alias("n")))
     ids = (le.select(F.col("src_id").alias("id"))

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("dumps", "triple_lines", "rank_lines", "resources", "link_edges")
+TABLES = ("dumps", "triple_lines", "rank_lines", "resources", "link_edges", "portal_links")
 
 
 def duck(folder: Path, sql: str) -> tuple[list[str], list[tuple]]:
