@@ -19,8 +19,8 @@ import os
 import re
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -56,23 +56,40 @@ class PieceEncoder:
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 2**16 else np.uint32
         self.most_pieces, self.known = most_pieces, {}
+        self.line_feed = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces, a thousand in a call: a line feed between two words is a piece of its own."""
+        words = [p for p in pieces if not p.isspace()]
+        for at in range(0, len(words), 1_000):
+            some = words[at:at + 1_000]
+            ids = np.array(self.tokenizer.encode("\n".join(some), add_special_tokens=False).ids, self.kind)
+            cuts = (np.flatnonzero(ids == self.line_feed) * ids.itemsize).tolist()
+            held = ids.tobytes()
+            self.known.update((p, held[start:end]) for p, start, end in zip(
+                some, [0, *(c + ids.itemsize for c in cuts)], [*cuts, len(held)], strict=True))
+        for piece in pieces:
+            if piece.isspace():
+                ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+                self.known[piece] = np.array(ids, self.kind).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         whole = {i for i, t in enumerate(texts) if t and any(a in t for a in self.added)}
         split = [[] if i in whole else _PIECE.findall(t or "") for i, t in enumerate(texts)]
         if len(self.known) > self.most_pieces:
             self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        code = "H" if self.kind is np.uint16 else "I"
-        for at in range(0, len(new), 2_000):
-            some = new[at:at + 2_000]
-            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update((p, array(code, e.ids).tobytes()) for p, e in zip(some, encoded))
+        self._learn(list(set().union(*split).difference(self.known)))
         return [np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, self.kind) if i in whole
                 else np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), self.kind)
                 for i, pieces in enumerate(split)]
 
 
+@cache
+def _encoder(tokenizer: str) -> PieceEncoder:
+    """One encoder for all tasks of a Python worker, so that later tasks know the common pieces."""
+    return PieceEncoder(tokenizer)
+
+
 def _open(path: str, write: bool = False):
     """A file of any store that Arrow knows, by URI or plain path."""
     uri = re.sub(r"^file:/+", "/", path)
@@ -87,7 +104,7 @@ def _writer(folder: str, tokenizer: str, length: int, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder = PieceEncoder(tokenizer)
+        encoder = _encoder(tokenizer)
         part = TaskContext.get().partitionId()
         path = f"{folder}/part-{part:05d}-{uuid.uuid4().hex}"
         ids = pa.from_numpy_dtype(encoder.kind)
@@ -168,5 +185,6 @@ def read_token_files(files: DataFrame) -> DataFrame:
 
     The checksum is over the ids as little-endian unsigned 32-bit integers.
     """
-    return (files.select("path", "start", "part").repartition(F.col("part")).mapInArrow(
-        _read, "doc_id long, start long, n_tokens long, ids_crc32 long"))
+    # A task per part: the rows that name the files are too small for Spark to see the work behind them.
+    return files.select("path", "start", "part").repartition(max(1, files.count()), "part").mapInArrow(
+        _read, "doc_id long, start long, n_tokens long, ids_crc32 long")

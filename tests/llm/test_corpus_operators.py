@@ -216,6 +216,13 @@ def test_texts_that_spell_out_an_added_token_are_encoded_like_any_other():
     assert [ids.tolist() for ids in token_files.PieceEncoder(path).encode(texts)] == plain
 
 
+def test_pieces_with_any_white_space_are_encoded_like_whole_texts():
+    encoder = token_files.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["", "\n", "a\n\nb", "  x\n y", "don't 's\x1c b\x1f\x1c", "a\xa0b\u3000 c", "1\n2 3\r\n", "\ta \t", "'\n's _a_1"]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_give_back_the_ids_of_whole_texts(docs, texts, scratch):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
