@@ -44,11 +44,11 @@ class PieceEncoder:
 
     The tokenizer treats pieces apart from each other, so the joined ids are
     those of the whole text. Texts that spell out one of its added tokens are
-    the exception and are encoded whole. Known pieces are forgotten once there
-    are too many.
+    the exception and are encoded whole. Known pieces (about 250 bytes each) are
+    forgotten once there are more than ``most_pieces``.
     """
 
-    def __init__(self, path: str, most_pieces: int = 400_000):
+    def __init__(self, path: str, most_pieces: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already fills the cores
         from tokenizers import Tokenizer
 
