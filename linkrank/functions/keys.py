@@ -5,8 +5,9 @@ shuffles one row per live edge per round, so it runs on fixed-width keys
 instead: a string id becomes the pair (64-bit xxHash, 32-bit Murmur3) of
 its UTF-8 bytes. The two hashes are independent, so two different ids share
 a key with probability about n^2 / 2^97 (below 1e-9 for ten billion ids);
-decoding checks every key against its strings and fails loudly if that ever
-happens, so a collision can never give a silently wrong rank.
+decoding fails loudly if two of the ids that it reads back share a key. It sees
+only the id columns that it is given: a collision with an id that occurs in none
+of them stays unnoticed.
 
 Integer ids are their own key.
 """
