@@ -18,7 +18,7 @@ from linkrank.llm.mixture import mixed
 from linkrank.llm.near_duplicates import near_duplicates
 from linkrank.llm.quality import rate_documents
 from linkrank.llm.queries import good_labels
-from linkrank.llm.settle import settle, without
+from linkrank.llm.settle import once_each, settle, without
 from linkrank.llm.shards import with_shard
 
 
@@ -29,8 +29,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of every group of near duplicates."""
-    return without(docs, near_duplicates(docs).where("not kept"))
+    """Keep one document of every group of near duplicates, by the least id, and one row of it."""
+    found = settle(near_duplicates(docs))
+    return once_each(without(docs, found.where("not kept")), found.where("kept"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ size of which every two meet in a task.
 
 Defined cases: a null or blank text has an empty set and no links, as its own
 component; repeated rows are copies of each other; an empty table gives an
-empty result.
+empty result. A class is named by its least ``doc_id``. If it has none, or
+another class has that name, it is named by a key of at least 2**62 made from
+its shingle set, so texts without an id are linked like any others.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.components import components
-from linkrank.llm.settle import settle
+from linkrank.llm.settle import once_each, settle
 from linkrank.llm.setsketch import SetSketch, similarity
 from linkrank.llm.shingles import WIDTH, shingle_set
 
@@ -149,13 +151,23 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = WIDTH,
                     large_bucket: int = LARGE_BUCKET, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept, text_key`` for every document.
 
-    ``component_id`` is the least ``doc_id`` that links reach; it is kept.
+    ``component_id`` is the least class name that links reach. Of that class the
+    least ``doc_id`` is kept, with one text; if this very row is repeated, all its
+    copies say so, and ``once_each`` leaves one of them.
     """
     rows = settle(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
         lambda batches: _sketched(batches, width),
         "doc_id long, text_key long, n_shingles long, set_key binary, registers binary"))
-    classes = settle(rows.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("class_id"), F.min("n_shingles").alias("n_shingles"), F.min("registers").alias("registers")))
+    found = settle(rows.where("n_shingles > 0").groupBy("set_key").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first"),
+        F.min("n_shingles").alias("n_shingles"), F.min("registers").alias("registers"))
+        .select("set_key", "first.doc_id", "first.text_key", "n_shingles", "registers"))
+    claimed = settle(found.where("doc_id is not null").groupBy(F.col("doc_id").alias("name"))
+                     .agg(F.min("set_key").alias("owner"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    named = F.col("doc_id").isNotNull() & (F.col("owner").isNull() | (F.col("owner") == F.col("set_key")))
+    classes = settle(found.join(claimed, F.col("doc_id") == F.col("name"), "left").withColumn(
+        "class_id", F.when(named, F.col("doc_id")).otherwise(
+            F.shiftrightunsigned(F.xxhash64("set_key"), 2) + F.lit(2**62))).drop("name", "owner"))
 
     band = lambda i: F.concat(F.chr(i + 64).cast("binary"), F.substring("registers", i * ROWS + 1, F.lit(ROWS)))
     banded = classes.select("class_id", F.explode(F.transform(
@@ -166,14 +178,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = WIDTH,
     # Buckets with the same least member hold much the same pairs, so they meet in one frame.
     error = (percent / 100 * (1 - percent / 100) / (BANDS * ROWS)) ** 0.5
     frames = 1 + members.count() // 20_000
-    likely = (members.where(F.col("size") <= large_bucket).join(classes.drop("set_key"), "class_id")
+    likely = (members.where(F.col("size") <= large_bucket).join(classes.select("class_id", "n_shingles", "registers"), "class_id")
               .groupBy(F.pmod(F.xxhash64("least"), F.lit(frames)).alias("frame"))
               .applyInPandas(lambda rows: _likely_links(rows, percent, percent / 100 - 5 * error), LINKS))
     blocks = components(likely.unionAll(members.where(F.col("size") > large_bucket)
                                         .select(F.col("class_id").alias("a"), F.col("least").alias("b"))))
     blocks = settle(blocks.select(F.col("a").alias("class_id"), F.col("b").alias("block"))
                     .unionAll(blocks.select(F.col("b").alias("class_id"), F.col("b").alias("block")).distinct())
-                    .join(classes.select("class_id", "n_shingles"), "class_id"))
+                    .join(classes.select("class_id", "n_shingles", "doc_id", "text_key"), "class_id"))
 
     sizes = settle(blocks.groupBy("block").agg(F.sum("n_shingles").alias("total"))
                    .withColumn("pieces", F.ceil(F.col("total") / block_shingles).cast("int")))
@@ -181,18 +193,20 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = WIDTH,
     piece = F.pmod(F.xxhash64("class_id"), F.col("pieces")).cast("int")
     tasks = (blocks.join(sizes.drop("total"), "block").withColumn("piece", piece)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-             .select("class_id", F.when(F.col("pieces") == 1, F.pmod(F.xxhash64("block"), F.lit(frames)))
+             .select("class_id", "doc_id", "text_key", F.when(F.col("pieces") == 1, F.pmod(F.xxhash64("block"), F.lit(frames)))
                      .otherwise(-1 - F.col("block")).alias("frame"),
                      F.least("piece", "other").alias("one"), F.greatest("piece", "other").alias("two")))
-    confirmed = (tasks.join(docs.select(F.col("doc_id").alias("class_id"), "text"), "class_id")
-                 .groupBy("frame", "one", "two")
+    texts = once_each(docs.select("doc_id", "text"), rows).withColumnRenamed("doc_id", "id")
+    confirmed = (tasks.join(texts, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.xxhash64("text")))
+                 .select("class_id", "text", "frame", "one", "two").groupBy("frame", "one", "two")
                  .applyInPandas(lambda rows: _confirmed(rows, percent, width), LINKS))
     linked = components(confirmed)
 
-    final = settle(classes.select("set_key", "class_id").join(
+    final = settle(classes.select("set_key", "class_id", "doc_id", "text_key").join(
         linked.select(F.col("a").alias("class_id"), F.col("b").alias("least")), "class_id", "left")
-        .select(F.col("set_key").alias("key"), F.coalesce("least", "class_id").alias("component_id")))
+        .select(F.col("set_key").alias("key"), F.coalesce("least", "class_id").alias("component"),
+                F.when(F.col("least").isNull(), F.struct("doc_id", "text_key")).alias("first")))
     return (rows.join(final, F.col("set_key") == F.col("key"), "left")
-            .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-            .select("doc_id", "n_shingles", "component_id",
-                    F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_key"))
+            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
+                    (F.col("key").isNull() | F.struct("doc_id", "text_key").eqNullSafe(F.col("first"))).alias("kept"),
+                    "text_key"))

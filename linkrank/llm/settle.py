@@ -61,3 +61,18 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     dropped = dropped.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"))
     return docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("__id"))
                      & F.xxhash64(docs["text"]).eqNullSafe(F.col("__key")), "left_anti")
+
+
+def once_each(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs`` with one row for each id and text.
+
+    ``rows`` has ``doc_id`` and ``text_key`` of every document; only texts that
+    it shows to be repeated are compared.
+    """
+    repeated = settle(rows.groupBy("doc_id", "text_key").count().where("count > 1").drop("count"))
+    if repeated.isEmpty():
+        return docs
+    again = repeated.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"))
+    copies = docs.join(again, docs["doc_id"].eqNullSafe(F.col("__id"))
+                       & (F.xxhash64(docs["text"]) == F.col("__key")), "left_semi")
+    return without(docs, repeated).unionAll(copies.dropDuplicates(["doc_id", "text"]))

@@ -83,6 +83,24 @@ def test_near_duplicates_match_all_pairs(docs, texts, limits):
     assert [got[i].kept for i in range(len(texts))] == [want[i] == i for i in range(len(texts))]
 
 
+def test_one_document_of_each_group_stays_with_repeated_missing_and_shared_ids(spark):
+    from corpus_pipeline import keep_one_of_each_group
+
+    rng = random.Random(11)
+    a, b, c, d, e = (prose(rng, 100) for _ in range(5))
+    rows = [(1, a), (1, a), (2, a + " end"), (None, a),         # delivered twice, with a near copy
+            (None, b), (None, b), (None, b + " end"),           # no ids at all
+            (None, c), (7, c + " end"),                         # an id in part of the group
+            (9, d), (9, d + " end"), (9, e), (10, e + " end"),  # one id for different texts
+            (None, None), (None, None), (12, "")]
+    docs = spark.createDataFrame([(i, t, "s", "en", "x", "y", "z") for i, t in rows], SCHEMA)
+    left = keep_one_of_each_group(spark, docs.repartition(4), "").collect()
+    texts = [r.text for r in left]
+    assert [sum((t or "").startswith(x) for t in texts) for x in (a, b, c, d, e)] == [1] * 5
+    assert {(1, a), (7, c + " end")} <= {(r.doc_id, r.text) for r in left}
+    assert texts.count(None) == texts.count("") == 1 and len(left) == 7
+
+
 def test_sketches_merge_and_estimate_similarity():
     rng, sketcher = np.random.default_rng(1), SetSketch(2048)
     members = rng.integers(0, 2**63, 3000, dtype=np.uint64)
