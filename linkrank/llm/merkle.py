@@ -2,6 +2,9 @@
 
 A section ends after blank lines, a paragraph after a line, a sentence (at
 least ``SHORTEST`` characters) after a full stop, question or exclamation mark.
+A sentence without an end in its first ``LONG`` characters is cut within
+``LONGEST``, where possible at a place chosen by the characters before it, so a
+long text has many sentences in any script and an edit changes those near it.
 No character is left out: sentences are hashed with SHA-256, and each node
 hashes the hashes below it, so roots are equal exactly when texts are. Where
 two roots differ, only sections and paragraphs whose hashes differ need a look.
@@ -17,7 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHORTEST = 32
-SENTENCE = rf"(?s).{{{SHORTEST},}}?[.!?](?=\s)|.+"
+LONG, LONGEST = 128, 192
+_CUT = f".{{{LONG // 2},{LONGEST}}}"
+SENTENCE = "|".join([
+    rf"(?s).{{{SHORTEST},{LONG - 1}}}?[.!?](?=\s)",
+    # After a sentence, after a long word or one that ends in certain letters, or after a mark of scripts without spaces.
+    rf"{_CUT}?(?:(?<=[.!?])(?=\s)|(?<=\S{{7}}\s|[dlry01][\s\p{{P}}\p{{S}}])|(?<=[\p{{P}}&&[^\x00-\x7F]]))",
+    rf"{_CUT}(?<=\s)",
+    rf"{_CUT}?(?<=[\p{{P}}\p{{S}}])",
+    rf"{_CUT}?(?<=[dlry01])",
+    rf".{{{LONGEST}}}",
+    r".+"])
 SECTION_END = r"(?<=\n\n)(?!\n)"
 PARAGRAPH_END = r"(?<=\n)(?!\n)"
 

@@ -122,6 +122,19 @@ def test_fingerprints_equal_exactly_for_equal_texts_and_locate_edits(spark):
     assert [tuple(x) for x in pair.select(merkle.changed_paragraphs("old", "new")).first()[0]] == [(0, 1)]
 
 
+def test_long_texts_without_full_stops_keep_the_fingerprints_of_unchanged_parts(spark):
+    rng = random.Random(12)
+    drawn = lambda letters, n: "".join(rng.choices(letters, k=n))
+    long = [prose(rng, 900), "buy now " * 60, drawn("天地玄黄宇宙洪荒日月盈昃" + "。，", 4000), drawn("0123456789abcdef", 4000),
+            ";".join(drawn("0123456789", 5) for _ in range(600)), "a" * 401]
+    halved = [(t, t[:len(t) - len(t) // 2] + prose(rng, 900)[:len(t) // 2]) for t in long]
+    shifted = [(t, "New. " + t) for t in long if t[:3] not in ("buy", "aaa")]
+    df = spark.createDataFrame(halved + shifted, "a string, b string")
+    df = merkle.with_fingerprint(merkle.with_fingerprint(df, "a", "x"), "b", "y")
+    found = [r[0] for r in df.select(merkle.likeness(F.col("x"), F.col("y"))).collect()]
+    assert all(x > 0.2 for x in found[:len(long)]) and all(x > 0.5 for x in found[len(long):]), str(found)
+
+
 def test_shards_are_contiguous_gapless_and_even(docs, texts):
     rows = shards.shard_plan(docs, 4).orderBy("doc_id").collect()
     assert [r.size for r in rows] == [len((t or "").encode()) + 16 for t in texts]
