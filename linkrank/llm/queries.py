@@ -15,10 +15,14 @@ from linkrank.llm import contamination, personal_data, secret_scan
 from linkrank.llm.mixture import mix
 from linkrank.llm.near_duplicates import near_duplicates
 from linkrank.llm.quality import rate_documents
+from linkrank.llm.repeats import collapse_runs
+from linkrank.llm.settle import settle
 from linkrank.llm.shards import shard_plan
 from linkrank.llm.spans import digest, in_order
 from linkrank.llm.token_counts import token_counts
 from linkrank.llm.token_files import read_token_files, write_token_files
+from linkrank.llm.toxicity import score_toxicity
+from linkrank.llm.whitening import complete, identity_error, whiten
 from linkrank.session import scratch_path
 
 
@@ -94,3 +98,48 @@ def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each document is good, by its text and its site, and whether it is kept."""
     return rate_documents(_table(spark, folder, "documents"), good_labels(_table(spark, folder, "labels"))).drop("text_key")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """The longest stretch of each text that repeats itself, and digests of all runs and of the text without them."""
+    best = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return collapse_runs(docs).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-best["start"]).alias("start"),
+        best["length"].alias("length"), (-best["period"]).alias("period"),
+        F.floor(1000 * best["length"] / -best["period"]).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(listed, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the eight strongest directions of all, in steps of 1/1024.
+
+    ``deviation`` is the squared distance from the mean, times the squared
+    number of vectors; null if it exceeds a long.
+    """
+    steps = F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")) + 100_000)
+    vectors = complete(_table(spark, folder, "embeddings"), "embedding").select("vec_id", steps.alias("steps"))
+    found = whiten(vectors, "steps", 8)
+    rows = settle(found.rows)
+    off = identity_error(rows, len(found.explained))
+    wide = lambda c: c.cast("decimal(38,0)")
+    apart = F.zip_with("steps", F.lit(found.sums).cast("array<long>"), lambda x, s: found.n * x - s)
+    deviation = F.aggregate(apart, wide(F.lit(0)), lambda total, c: wide(total + wide(wide(c) * wide(c))))
+    return rows.select("vec_id", deviation.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")
+                       ).select("vec_id", (F.col("at") + 1).alias("component"), F.lit(found.n).cast("long").alias("n"),
+                                "deviation", "whitened",
+                                F.get(F.lit(found.explained).cast("array<double>"), F.col("at")).alias("explained"),
+                                F.lit(off).alias("identity_error"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from two thirds of the labels.
+
+    ``held_out`` marks the documents whose labels, if any, were left out of training.
+    """
+    held_out = lambda: F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = _table(spark, folder, "labels").where(~held_out()).select("doc_id", (F.col("toxic") == 1).alias("toxic"))
+    return score_toxicity(_table(spark, folder, "documents"), labels).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
