@@ -35,12 +35,11 @@ def features(text: str | None) -> np.ndarray:
     words = text.split()
     if not words:
         return np.empty(0, np.int32)
-    plain = set(_WORD.findall(text.lower()))
-    letters = sum(map(str.isalpha, text[:20_000])) if len(text) <= 20_000 else sum(map(len, _WORD.findall(text)))
-    shape = {"letters": letters / len(text), "upper": sum(w.isupper() for w in words) / len(words),
+    plain = _WORD.findall(text.lower())
+    shape = {"letters": min(sum(map(len, plain)) / len(text), 1), "upper": sum(w.isupper() for w in words) / len(words),
              "distinct": len(set(words)) / len(words) ** 0.9, "length": min(len(text) / len(words), 20) / 20,
              "size": min(np.log2(len(words) + 1) / 16, 1), "marks": text.count("|") / len(words)}
-    names = [*plain, *(f"{name} {int(20 * value)}" for name, value in shape.items())]
+    names = [*set(plain), *(f"{name} {int(20 * value)}" for name, value in shape.items())]
     return np.unique(np.array([crc32(n.encode("utf-8", "surrogatepass")) % SLOTS for n in names], np.int32))
 
 

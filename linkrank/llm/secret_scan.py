@@ -38,18 +38,12 @@ def spans_of_formats(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", "base", without_overlaps(F.col("tokens"), F.col("base")).alias("tokens"))
 
 
-def labelled_tokens(docs: DataFrame, found: DataFrame, most_texts: int = 20_000) -> DataFrame:
-    """``token, secret`` from the corpus: values in known formats, and words of plain texts.
-
-    Words come from about ``most_texts`` texts picked by a hash of their id;
-    this sample only trains the model of ordinary identifiers.
-    """
+def labelled_tokens(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``token, secret`` from the corpus: values in known formats, and all words of texts without any."""
     values = (found.select(F.explode("base").alias("span"))
               .select(F.when(F.col("span.kind") == "assign", F.regexp_extract("span.value", NAMED, 1))
                       .otherwise(F.col("span.value")).alias("token"), F.lit(True).alias("secret")))
-    one_in = max(1, found.count() // most_texts)
-    words = (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
-             .where(~F.regexp_like("text", F.lit("|".join(FORMATS.values()))))
+    words = (docs.where(~F.regexp_like("text", F.lit("|".join(FORMATS.values()))))
              .select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9_]{6,}+"), F.lit(0))).alias("token"),
                      F.lit(False).alias("secret")))
     return values.unionAll(words)

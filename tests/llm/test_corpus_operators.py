@@ -289,3 +289,14 @@ def test_quality_on_labels_that_training_never_saw(spark, tables: Path):
     n = {(r.good, r.kept): r["count"] for r in held}
     assert n[True, True] >= 0.97 * (n[True, True] + n.get((True, False), 0))
     assert n[False, False] >= 0.75 * (n[False, False] + n.get((False, True), 0))
+
+
+def test_letters_are_counted_alike_in_texts_of_any_length():
+    short, long = (set(quality.features("ab ²²²²²²²² " * n).tolist()) for n in (1500, 2500))
+    assert len(short ^ long) <= 4  # size and variety may differ, the share of letters may not
+
+
+def test_every_text_teaches_ordinary_words(spark):
+    docs = table(spark, [f"plainword{i % 7} and token=abcdef{i}" if i % 10 == 0 else f"word_{i:05}" for i in range(25_000)])
+    tokens = secret_scan.labelled_tokens(docs, secret_scan.spans_of_formats(docs))
+    assert {r.secret: r["count"] for r in tokens.groupBy("secret").count().collect()} == {True: 2500, False: 22_500}
