@@ -61,6 +61,7 @@ DECIMAL_PATTERN = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 # The predicate of page-link statements in the dumps.
 PAGE_LINK_PREDICATE = "<http://kb.example.net/ontology/pageLink>"
+REDIRECT_PREDICATE = "<http://kb.example.net/ontology/redirectsTo>"
 
 
 # Only pieces 1 to 3, and whether a line has fewer than three, matter; with

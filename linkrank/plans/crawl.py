@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators import graph, rank
+from linkrank.operators import graph, rank, related
 from linkrank.plans.resources import resources
 from linkrank.sources import triples
 from linkrank.sources.triples import DROP, read_table
@@ -89,6 +89,11 @@ def crawl_degrees(spark: SparkSession, base: str) -> DataFrame:
                  F.sum("u").cast("bigint").alias("unresolved")))
 
 
+def crawl_related_pages(spark: SparkSession, base: str) -> DataFrame:
+    """``(id, related_id, score)``: up to ten pages for each resource that mostly the same pages link to."""
+    return related.related_pages(crawl_edges(spark, base))
+
+
 def _classified(spark: SparkSession, base: str):
     from linkrank.operators import classify
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions import text
 from linkrank.operators import graph, rank
+from linkrank.operators import redirects as redirected
 from linkrank.sinks import files
 from linkrank.sources import triples
 from linkrank.sources.triples import DROP
@@ -144,6 +145,16 @@ def rank_pagelink_only(spark: SparkSession, base: str) -> DataFrame:
     return rank.pagerank(links)
 
 
+def rank_redirects(spark: SparkSession, base: str) -> DataFrame:
+    """Bag ranks of pages: links from and to a name that redirects count for the page it ends at."""
+    st = triples.extract_statements(lines(spark, base), DROP, dedupe=False)
+    redirects = F.col("predicate") == F.lit(text.REDIRECT_PREDICATE)
+    pages = redirected.final_pages(st.where(redirects).select("src", "dst"))
+    links = st.where(~redirects).select("line_id", "src", "dst")
+    names = links.select("src", "dst").unionByName(pages.select(F.col("name").alias("src"), F.col("page").alias("dst")))
+    return rank.pagerank(redirected.with_pages(links, pages), dedupe_on="line_id", ids=names)
+
+
 def rank_by_round(spark: SparkSession, base: str) -> DataFrame:
     """``(round, id, rank)`` for rounds 0 to 10 of the bag ranking."""
     return rank.pagerank_by_round(raw_edges(spark, base), dedupe_on="line_id")
