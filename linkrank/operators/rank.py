@@ -34,6 +34,7 @@ How it runs on Spark
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from typing import Sequence
 
@@ -459,7 +460,8 @@ def pagerank_resumable(edges: DataFrame, state: str, rounds: int = ROUNDS,
                        damping: float = DAMPING, reset: float = RESET, distinct: bool = False,
                        partitions: int | None = None, src: str = "src", dst: str = "dst",
                        hub_min_edges: int = HUB_MIN_EDGES, ids: DataFrame | None = None,
-                       dedupe_on: str | None = None, stop_after: int | None = None) -> DataFrame:
+                       dedupe_on: str | None = None, stop_after: int | None = None,
+                       state_per_input: bool = False) -> DataFrame:
     """:func:`pagerank` that records every finished round under the folder ``state``.
 
     After each round the ranks and the round number are written durably (ranks
@@ -467,12 +469,16 @@ def pagerank_resumable(edges: DataFrame, state: str, rounds: int = ROUNDS,
     the job continues after the last recorded round; a finished state is not
     recomputed, and fewer ``rounds`` than recorded give that round's ranks. The
     state names its input and settings; with others the job raises
-    :class:`OtherState`. ``stop_after`` ends the run after that round (for staged runs).
+    :class:`OtherState`, unless ``state_per_input`` gives every input and setting
+    a folder of its own below ``state``. ``stop_after`` ends the run after that round (for staged runs).
     Returns ``(id, rank)`` of the last round run.
     """
     spark = edges.sparkSession
     g = prepare(edges, src, dst, (), distinct, partitions, hub_min_edges, ids, dedupe_on)
-    _claim_state(spark, state, f"{_links_digest(g)}, damping {damping}, reset {reset}, distinct {distinct}")
+    settings = f"{_links_digest(g)}, damping {damping}, reset {reset}, distinct {distinct}"
+    if state_per_input:
+        state = f"{state}/{hashlib.sha256(settings.encode()).hexdigest()[:16]}"
+    _claim_state(spark, state, settings)
     done = min(_last_recorded_round(spark, state), rounds if stop_after is None else min(rounds, stop_after))
     if done >= 0:
         ranks = spark.read.parquet(f"{state}/ranks/round={done:05d}")

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators import graph, rank, related
+from linkrank.operators import graph, rank, related, search
+from linkrank.operators.spread import join_spread
 from linkrank.plans.resources import resources
+from linkrank.session import scratch_path
 from linkrank.sources import triples
 from linkrank.sources.triples import DROP, read_table
 
@@ -94,6 +96,21 @@ def crawl_related_pages(spark: SparkSession, base: str) -> DataFrame:
     return related.related_pages(crawl_edges(spark, base))
 
 
+def crawl_search_index(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """``(word, id, links, rank)``: resources by the words of the anchors that lead to them, with their rank.
+
+    Writes the index to the new folder ``path``, by default below the session's
+    checkpoint folder; :func:`linkrank.operators.search.look_up` finds one word there.
+    """
+    path = path or scratch_path(spark, "search-index")
+    links = link_edges(spark, base).select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), "anchor")
+    found = search.anchor_words(links)
+    uses = found.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    ranked = join_spread(found, crawl_rank_bag(spark, base), "id", uses, "left")
+    search.write_index(ranked.select("word", "id", "links", "rank"), path)
+    return search.read_index(spark, path)
+
+
 def _classified(spark: SparkSession, base: str):
     from linkrank.operators import classify
 

@@ -230,23 +230,15 @@ def export_rank_lines(spark: SparkSession, base: str) -> DataFrame:
 def rank_resume(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Bag ranks computed with every round recorded under ``state`` (resumable).
 
-    Without ``state`` the records go to a folder named after the input, below
-    the folder in ``spark.checkpoint.dir``, so that another application resumes
-    there too. If the input has changed since, the ranking starts anew.
+    Without ``state`` the records go below the folder in ``spark.checkpoint.dir``,
+    to a folder named after the links, so that another application resumes there
+    too. Changed links have records of their own, and resume like any others.
     """
-    import hashlib
-
-    from linkrank.session import CHECKPOINT_CONF, checkpoint_dir, scratch_path
-
-    if state is None:
-        digest = hashlib.sha1(base.encode("utf-8")).hexdigest()[:16]
-        shared = spark.sparkContext.getConf().get(CHECKPOINT_CONF) or checkpoint_dir(spark)
-        try:
-            return rank.pagerank_resumable(raw_edges(spark, base), f"{shared.rstrip('/')}/rank-resume-{digest}",
-                                           dedupe_on="line_id")
-        except rank.OtherState:
-            state = scratch_path(spark, "rank-resume")
-    return rank.pagerank_resumable(raw_edges(spark, base), state, dedupe_on="line_id")
+    from linkrank.session import CHECKPOINT_CONF, checkpoint_dir
+
+    shared = spark.sparkContext.getConf().get(CHECKPOINT_CONF) or checkpoint_dir(spark)
+    return rank.pagerank_resumable(raw_edges(spark, base), state or f"{shared.rstrip('/')}/rank-resume",
+                                   dedupe_on="line_id", state_per_input=state is None)
 
 
 # -- validation and load reports ---------------------------------------------
