@@ -140,13 +140,14 @@ def rate_documents(docs: DataFrame, labels: DataFrame, most_labels: int = 20_000
     # Variance between hosts beyond chance, by moments; without any, hosts tell nothing.
     between = max(0.0, (whole["squares"] or 0.0) / n - share**2 - noise * whole["hosts"] / n)
     strength = min(1e6, max(1.0, noise / max(between, 1e-9) - 1))
-    sites = settle(paths.withColumnRenamed("host", "of_host").join(
-        hosts.withColumn("host_rate", (F.col("host_good") + strength * share) / (F.col("host_n") + strength)),
-        F.col("of_host").eqNullSafe(F.col("host")))
-        .select("of_host", F.col("path").alias("of_path"), "host_rate",
-                ((F.col("good") + strength * F.col("host_rate")) / (F.col("n") + strength)).alias("path_rate")))
+    sites = settle(paths.withColumnRenamed("host", "of_host").join(hosts, F.col("of_host").eqNullSafe(F.col("host")))
+                   .select("of_host", F.col("path").alias("of_path"), F.col("good").alias("path_good"), "n", "host_good", "host_n"))
+    # What a site tells of a document comes from its other documents.
+    host_rate = (F.col("host_good") - p + strength * share) / (F.col("host_n") - 1 + strength)
+    path_rate = (F.col("path_good") - p + strength * F.col("host_rate")) / (F.col("n") - 1 + strength)
     both = F.col("log_odds") + _odds(F.col("path_rate")) - _odds(F.lit(share))
     good = F.when(F.col("log_odds") <= -30, 0.0).otherwise(1 / (1 + F.exp(-both)))
-    return join_small(rows, sites, F.col("host").eqNullSafe(F.col("of_host")) & F.col("path").eqNullSafe(F.col("of_path"))
-                      ).select("doc_id", "text_key", F.col("log_odds").alias("text_odds"), "host_rate", "path_rate",
-                               good.alias("good"), (good >= 0.5).alias("kept"))
+    return (join_small(rows, sites, F.col("host").eqNullSafe(F.col("of_host")) & F.col("path").eqNullSafe(F.col("of_path")))
+            .withColumn("host_rate", host_rate).withColumn("path_rate", path_rate)
+            .select("doc_id", "text_key", F.col("log_odds").alias("text_odds"), "host_rate", "path_rate",
+                    good.alias("good"), (good >= 0.5).alias("kept")))

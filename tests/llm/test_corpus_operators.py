@@ -300,3 +300,26 @@ def test_every_text_teaches_ordinary_words(spark):
     docs = table(spark, [f"plainword{i % 7} and token=abcdef{i}" if i % 10 == 0 else f"word_{i:05}" for i in range(25_000)])
     tokens = secret_scan.labelled_tokens(docs, secret_scan.spans_of_formats(docs))
     assert {r.secret: r["count"] for r in tokens.groupBy("secret").count().collect()} == {True: 2500, False: 22_500}
+
+
+def test_a_site_is_judged_by_its_other_documents(spark, monkeypatch):
+    odds = {"a": [3.0, 3.0, 2.0, -1.0], "b": [-2.0, -3.0, -2.5], None: [0.5]}
+    rows = [(10 * i + j, j, host, f"p{j % 2}", x) for i, (host, xs) in enumerate(odds.items()) for j, x in enumerate(xs)]
+    scored = spark.createDataFrame(rows, "doc_id long, text_key long, host string, path string, log_odds double")
+    monkeypatch.setattr(quality, "train", lambda *_: None)
+    monkeypatch.setattr(quality, "evidence", lambda *_: scored)
+    got = {r.doc_id: r for r in quality.rate_documents(None, None).collect()}
+    p = {r[0]: 1 / (1 + np.exp(-r[4])) for r in rows}
+    share = sum(p.values()) / len(p)
+    groups = [[p[r[0]] for r in rows if r[2] == host] for host in odds]
+    between = max(0.0, sum(sum(g)**2 / len(g) for g in groups) / len(p) - share**2 - share * (1 - share) * len(groups) / len(p))
+    strength = min(1e6, max(1.0, share * (1 - share) / max(between, 1e-9) - 1))
+    assert len(got) == len(rows)
+    for doc_id, _, host, path, x in rows:
+        others = [p[r[0]] for r in rows if r[2] == host and r[0] != doc_id]
+        near = [p[r[0]] for r in rows if r[2] == host and r[3] == path and r[0] != doc_id]
+        host_rate = (sum(others) + strength * share) / (len(others) + strength)
+        path_rate = (sum(near) + strength * host_rate) / (len(near) + strength)
+        assert (got[doc_id].host_rate, got[doc_id].path_rate) == pytest.approx((host_rate, path_rate))
+        want = x + np.log(path_rate / (1 - path_rate)) - np.log(share / (1 - share))
+        assert got[doc_id].good == pytest.approx(1 / (1 + np.exp(-want)))
