@@ -35,6 +35,7 @@ How it runs on Spark
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Sequence
 
@@ -92,7 +93,7 @@ def loop_partitions(spark, edges: int) -> int:
 def prepare(edges: DataFrame, src: str = "src", dst: str = "dst", by: Sequence[str] = (),
             distinct: bool = False, partitions: int | None = None,
             hub_min_edges: int = HUB_MIN_EDGES, ids: DataFrame | None = None,
-            dedupe_on: str | None = None) -> RankGraph:
+            dedupe_on: str | None = None, times: str | None = None) -> RankGraph:
     """Fold, weight, split and cache the links of ``edges`` for the rank loop.
 
     A source is a hub when its rows in the link table (its distinct targets)
@@ -108,6 +109,9 @@ def prepare(edges: DataFrame, src: str = "src", dst: str = "dst", by: Sequence[s
     (a redelivered line): each counts once. Copies are removed on the
     fixed-width keys, so no id string is shuffled for it, and the raw edges
     then also serve to read ids back.
+
+    ``times`` names a column of whole numbers that say how many equal edges a
+    row stands for.
     """
     spark = edges.sparkSession
     group = list(by)
@@ -123,14 +127,15 @@ def prepare(edges: DataFrame, src: str = "src", dst: str = "dst", by: Sequence[s
     for c in (src, dst):
         if edges.schema[c].nullable:
             linked = linked.where(F.col(c).isNotNull())
-    copies = [dedupe_on] if dedupe_on else []
+    copies = [c for c in (dedupe_on, times) if c]
     encoded = linked.select(
         *copies, *group,
         *[p.alias(k) for p, k in zip(key_parts(dtype, F.col(src)), s)],
         *[p.alias(k) for p, k in zip(key_parts(dtype, F.col(dst)), d)])
     if dedupe_on:
         encoded = encoded.distinct()
-    pairs = encoded.groupBy(*group, *s, *d).agg(F.count(F.lit(1)).alias("n")).persist()
+    repeats = F.sum(times) if times else F.count(F.lit(1))
+    pairs = encoded.groupBy(*group, *s, *d).agg(repeats.alias("n")).persist()
     deg_col = F.count(F.lit(1)) if distinct else F.sum("n")
     # deg is the rank divisor; rows is what a source puts into the link table
     # (its distinct targets), which is what can overload a partition.
@@ -343,18 +348,19 @@ def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float | str = DAMP
              reset: float | str = RESET, distinct: bool = False, partitions: int | None = None,
              by: Sequence[str] = (), src: str = "src", dst: str = "dst",
              checkpoint_every: int = 5, hub_min_edges: int = HUB_MIN_EDGES,
-             ids: DataFrame | None = None, dedupe_on: str | None = None) -> DataFrame:
+             ids: DataFrame | None = None, dedupe_on: str | None = None,
+             times: str | None = None) -> DataFrame:
     """Ranks after ``rounds`` rounds: ``(*by, id, rank)``, one row per ranked vertex.
 
     ``distinct`` ranks the set of links instead of the bag. ``by`` names columns
     that split the edges into independent graphs ranked side by side (a dump id,
     a snapshot, a setting); ``damping`` and ``reset`` may name such a column.
+    ``times`` names a column with how many equal edges a row stands for.
     ``partitions`` is the number of hash partitions of the link table; by
-    default about one per million edges, between the number of cores and
-    ``spark.sql.shuffle.partitions``. Each round's aggregation is planned with
+    default about one per million edges, at least one per core. Each round's aggregation is planned with
     the same count, so the ranks land in the link table's layout.
     """
-    g = prepare(edges, src, dst, by, distinct, partitions, hub_min_edges, ids, dedupe_on)
+    g = prepare(edges, src, dst, by, distinct, partitions, hub_min_edges, ids, dedupe_on, times)
     ranks, _ = iterate(g, rounds, damping, reset, checkpoint_every)
     g.release()
     return decode(g, ranks, sources=rounds == 0)
@@ -407,7 +413,7 @@ def pagerank_until_converged(edges: DataFrame, tolerance: float = 1e-10, max_rou
     return decode(g, final).withColumn("rounds", F.lit(r.t).cast("int"))
 
 
-def _last_recorded_round(spark, state: str) -> int:
+def last_recorded_round(spark, state: str) -> int:
     """The last round whose ranks are fully recorded under ``state``, or -1."""
     from pyspark.errors import AnalysisException
 
@@ -461,7 +467,8 @@ def pagerank_resumable(edges: DataFrame, state: str, rounds: int = ROUNDS,
                        partitions: int | None = None, src: str = "src", dst: str = "dst",
                        hub_min_edges: int = HUB_MIN_EDGES, ids: DataFrame | None = None,
                        dedupe_on: str | None = None, stop_after: int | None = None,
-                       state_per_input: bool = False) -> DataFrame:
+                       state_per_input: bool = False,
+                       watch: Callable[[int, DataFrame], None] | None = None) -> DataFrame:
     """:func:`pagerank` that records every finished round under the folder ``state``.
 
     After each round the ranks and the round number are written durably (ranks
@@ -471,25 +478,32 @@ def pagerank_resumable(edges: DataFrame, state: str, rounds: int = ROUNDS,
     state names its input and settings; with others the job raises
     :class:`OtherState`, unless ``state_per_input`` gives every input and setting
     a folder of its own below ``state``. ``stop_after`` ends the run after that round (for staged runs).
+    ``watch`` gets each round's number and keyed ranks before they are recorded; what it raises breaks
+    the run off, and the next run starts with that round.
     Returns ``(id, rank)`` of the last round run.
     """
     spark = edges.sparkSession
     g = prepare(edges, src, dst, (), distinct, partitions, hub_min_edges, ids, dedupe_on)
-    settings = f"{_links_digest(g)}, damping {damping}, reset {reset}, distinct {distinct}"
-    if state_per_input:
-        state = f"{state}/{hashlib.sha256(settings.encode()).hexdigest()[:16]}"
-    _claim_state(spark, state, settings)
-    done = min(_last_recorded_round(spark, state), rounds if stop_after is None else min(rounds, stop_after))
-    if done >= 0:
-        ranks = spark.read.parquet(f"{state}/ranks/round={done:05d}")
-    else:
-        done = 0
-        ranks = _record_round(spark, state, 0, initial(g), g.partitions)
-    hubs = hub_ranks(g, ranks)
-    t = done
-    while t < rounds and (stop_after is None or t < stop_after):
-        t += 1
-        ranks = _record_round(spark, state, t, step(g, ranks, hubs, damping, reset), g.partitions)
+    try:
+        settings = f"{_links_digest(g)}, damping {damping}, reset {reset}, distinct {distinct}"
+        if state_per_input:
+            state = f"{state}/{hashlib.sha256(settings.encode()).hexdigest()[:16]}"
+        _claim_state(spark, state, settings)
+        done = min(last_recorded_round(spark, state), rounds if stop_after is None else min(rounds, stop_after))
+        if done >= 0:
+            ranks = spark.read.parquet(f"{state}/ranks/round={done:05d}")
+        else:
+            done = 0
+            ranks = _record_round(spark, state, 0, initial(g), g.partitions)
         hubs = hub_ranks(g, ranks)
-    g.release()
+        t = done
+        while t < rounds and (stop_after is None or t < stop_after):
+            t += 1
+            ranks = step(g, ranks, hubs, damping, reset)
+            if watch:
+                watch(t, ranks)
+            ranks = _record_round(spark, state, t, ranks, g.partitions)
+            hubs = hub_ranks(g, ranks)
+    finally:
+        g.release()
     return decode(g, ranks, sources=t == 0)

@@ -9,6 +9,7 @@ from linkrank.operators import graph, rank, related, search
 from linkrank.operators.spread import join_spread
 from linkrank.plans.resources import resources
 from linkrank.session import scratch_path
+from linkrank.sinks import files
 from linkrank.sources import triples
 from linkrank.sources.triples import DROP, read_table
 
@@ -27,8 +28,9 @@ def crawl_edges(spark: SparkSession, base: str) -> DataFrame:
             .select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst")))
 
 
-def crawl_rank_bag(spark: SparkSession, base: str) -> DataFrame:
-    return rank.pagerank(crawl_edges(spark, base))
+def crawl_rank_bag(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Bag ranks of the crawl, written to the table ``output``."""
+    return files.write_table(rank.pagerank(crawl_edges(spark, base)), output, "crawl-ranks")
 
 
 def crawl_rank_set(spark: SparkSession, base: str) -> DataFrame:
@@ -55,7 +57,7 @@ def crawl_text_rank_bag(spark: SparkSession, base: str) -> DataFrame:
 
 def crawl_rank_top10_labeled(spark: SparkSession, base: str) -> DataFrame:
     """The ten best crawl resources with their IRI, label and category."""
-    top = graph.top_k(crawl_rank_bag(spark, base), 10, [F.desc("rank"), F.asc("id")])
+    top = graph.top_k(rank.pagerank(crawl_edges(spark, base)), 10, [F.desc("rank"), F.asc("id")])
     entries = (resources(spark, base)
                .select(F.col("resource_id").alias("id"), "iri", "label", "category")
                .join(F.broadcast(top.select("id")), "id", "left_semi"))
@@ -65,7 +67,7 @@ def crawl_rank_top10_labeled(spark: SparkSession, base: str) -> DataFrame:
 
 def crawl_top5_by_category(spark: SparkSession, base: str) -> DataFrame:
     """The five best crawl resources of each category ('unknown' when none)."""
-    ranks = crawl_rank_bag(spark, base)
+    ranks = rank.pagerank(crawl_edges(spark, base))
     cats = resources(spark, base).select(F.col("resource_id").alias("id"), "category")
     labeled = (ranks.join(cats, "id", "left")
                .withColumn("category", F.coalesce("category", F.lit("unknown"))))
@@ -106,7 +108,7 @@ def crawl_search_index(spark: SparkSession, base: str, path: str | None = None)
     links = link_edges(spark, base).select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), "anchor")
     found = search.anchor_words(links)
     uses = found.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-    ranked = join_spread(found, crawl_rank_bag(spark, base), "id", uses, "left")
+    ranked = join_spread(found, rank.pagerank(crawl_edges(spark, base)), "id", uses, "left")
     search.write_index(ranked.select("word", "id", "links", "rank"), path)
     return search.read_index(spark, path)
 

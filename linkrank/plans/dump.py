@@ -45,8 +45,9 @@ def extract_edges(spark: SparkSession, base: str) -> DataFrame:
     return edges(spark, base)
 
 
-def malformed_lines(spark: SparkSession, base: str) -> DataFrame:
-    return triples.malformed_lines(lines(spark, base))
+def malformed_lines(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """The lines with fewer than three pieces, written to the quarantine table ``output``."""
+    return files.write_table(triples.malformed_lines(lines(spark, base)), output, "malformed-lines")
 
 
 def distinct_edges(spark: SparkSession, base: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import rank
 from linkrank.plans import dump
+from linkrank.sinks import files
 from linkrank.sources.triples import read_table
 
 
@@ -32,7 +33,7 @@ def snapshot_links(spark: SparkSession, base: str) -> DataFrame:
             .groupBy("dump_id", "seq", "src", "dst").agg(F.count(F.lit(1)).alias("n")))
 
 
-def link_snapshot_current(spark: SparkSession, base: str) -> DataFrame:
+def current_links(spark: SparkSession, base: str) -> DataFrame:
     """``(src, dst, n, dump_id)``: snapshots applied in order as upserts keyed by source.
 
     Each source keeps the links of the latest snapshot that has any link from
@@ -43,6 +44,11 @@ def link_snapshot_current(spark: SparkSession, base: str) -> DataFrame:
     return links.join(latest, ["src", "seq"]).select("src", "dst", "n", "dump_id")
 
 
+def link_snapshot_current(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """The current links (see :func:`current_links`), written to the table ``output``."""
+    return files.write_table(current_links(spark, base), output, "current-links")
+
+
 def link_snapshot_diff(spark: SparkSession, base: str) -> DataFrame:
     """``(old_dump_id, new_dump_id, src, dst, change)`` between consecutive snapshots.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from linkrank.functions import text
+from linkrank.session import scratch_path
 
 RANK_SCHEMA = StructType([StructField("id", StringType()), StructField("rank", DoubleType())])
 # Quotes inside quoted CSV fields are doubled, as in RFC 4180.
@@ -46,9 +47,15 @@ def write_lines(lines: DataFrame, path: str, column: str = "value") -> None:
     lines.select(column).write.mode("overwrite").text(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """A Parquet table (quarantines, rank tables), replacing earlier output by default."""
-    df.write.mode(mode).parquet(path)
+def write_table(df: DataFrame, path: str | None, name: str) -> DataFrame:
+    """Write a Parquet table at ``path``, replacing earlier output, and read it back.
+
+    Without a path it gets a fresh folder, called after ``name``, below the
+    shared checkpoint folder.
+    """
+    path = path or scratch_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_timing(spark: SparkSession, path: str, seconds: float, workers: int, method: str) -> None:
