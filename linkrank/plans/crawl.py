@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators import graph, rank, related, search
+from linkrank.operators import graph, rank, related, search, suggest
 from linkrank.operators.spread import join_spread
 from linkrank.plans.resources import resources
 from linkrank.session import scratch_path
@@ -161,3 +161,26 @@ def link_prediction(spark: SparkSession, base: str) -> DataFrame:
 def link_prediction_accuracy(spark: SparkSession, base: str) -> DataFrame:
     """One row: held-out area under the ROC curve of the link scores, with counts."""
     return _predicted(spark, base).report
+
+
+def link_suggestions(spark: SparkSession, base: str, as_of: str = "2026-10-01 00:00:00+00:00",
+                     report: str | None = None) -> DataFrame:
+    """``(src_id, position, dst_id, score)``: ten pages for each resource that it will probably link to.
+
+    Suggestions rest on links found before ``as_of``. How many of the later
+    links they foresee is written to the table ``report``, next to the number
+    that the most linked pages alone would foresee.
+    """
+    found = (link_edges(spark, base).where("dst_id is not null and src_id != dst_id")
+             .groupBy(F.col("src_id").alias("src"), F.col("dst_id").alias("dst")).agg(F.min("found_at").alias("first")))
+    found = rank.materialize(found.select("src", "dst", (F.col("first") < F.lit(as_of).cast("timestamp")).alias("known")))
+    links, later = found.where("known").select("src", "dst"), found.where("not known").select("src", "dst")
+    groups = suggest.groups_by_links(links, resources(spark, base).select(F.col("resource_id").alias("id"), "category"))
+    suggested = rank.materialize(suggest.suggest_links(links, groups))
+    popular = suggest.suggest_links(links, groups.withColumn("group", F.lit("all")))
+    foreseen = lambda some: later.join(some, ["src", "dst"], "left_semi").select(F.count(F.lit(1)).alias("n"))
+    counts = [later.select(F.count(F.lit(1)).alias("n")), foreseen(suggested), foreseen(popular)]
+    names = ("later_links", "suggested", "suggested_by_popularity")
+    rows = [c.select(F.lit(name).alias("measure"), "n") for name, c in zip(names, counts)]
+    files.write_table(rows[0].unionByName(rows[1]).unionByName(rows[2]), report, "suggestion-report")
+    return suggested.select(F.col("src").alias("src_id"), "position", F.col("dst").alias("dst_id"), "score")
