@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from linkrank.llm.settle import settle
-from linkrank.llm.spans import SPAN, with_spans, without_overlaps
+from linkrank.llm.spans import SPAN, let, with_spans, without_overlaps
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -47,6 +47,9 @@ ISSUERS = r"^(?:2[2-7]|3[04-9]|4|5[0-8]|6)"
 CUES = r"(?i)(?:mail|contact|tel|phone|call|fax|mobil|cell|card|visa|account|host|server|address|ip)\W*(?:\w+\W+)?$"
 OTHER = r"(?i)(?:version|release|order|invoice|isbn|issn|item|serial|ticket|figure|table|page|build)\W*(?:\w+\W+)?$"
 
+#: Characters of a page; looking something up in a long text reads two pages, not all before it.
+PAGE = 1_000
+
 VOTES = ("format", "gazetteer", "cue", "other", "company")
 CANDIDATE = "struct<kind:string,start:int,end:int,value:string,before:string,base:boolean>"
 
@@ -76,24 +79,33 @@ def _holds(span: Column) -> Column:
             .otherwise(True))
 
 
+def _before(pages: Column, start: Column) -> Column:
+    """Up to 30 characters before a place in a text that is cut into pages."""
+    first = F.greatest(start - 30, F.lit(0))
+    page = F.floor(first / PAGE).cast("int")
+    around = F.concat(F.coalesce(F.get(pages, page), F.lit("")), F.coalesce(F.get(pages, page + 1), F.lit("")))
+    return F.substring(around, first % PAGE + 1, start - first)
+
+
 def candidates(docs: DataFrame) -> DataFrame:
     """``doc_id, found``: strict spans (``base``) and looser ones beside them, with the text before."""
     rows = with_spans(with_spans(docs.select("doc_id", "text"), "text", STRICT, "strict"), "text", LOOSE, "loose")
     rows = rows.withColumn("base", F.filter("strict", _holds)).withColumn("loose", F.concat(
         "loose", F.filter("strict", lambda s: (s["kind"] == "card") & ~_holds(s)
                           & F.length(_digits(s["value"])).between(12, 19))))
-    described = lambda base: lambda s: F.struct(
+    described = lambda pages, base: lambda s: F.struct(
         s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
-        F.substring(F.col("text"), F.greatest(s["start"] - 29, F.lit(1)), F.least(s["start"], F.lit(30))).alias("before"),
-        F.lit(base).alias("base"))
-    return rows.select("doc_id", F.concat(
-        F.transform("base", described(True)),
-        F.transform(without_overlaps(F.col("loose"), F.col("base")), described(False)))
-        .cast(f"array<{CANDIDATE}>").alias("found"))
+        _before(pages, s["start"]).alias("before"), F.lit(base).alias("base"))
+    pages = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0))
+    spans = F.struct("base", without_overlaps(F.col("loose"), F.col("base")).alias("loose"), pages.alias("pages"))
+    found = let(spans, lambda s: F.concat(F.transform(s["base"], described(s["pages"], True)),
+                                          F.transform(s["loose"], described(s["pages"], False))))
+    return rows.select("doc_id", F.when(F.size("base") + F.size("loose") > 0, found)
+                       .otherwise(F.array()).cast(f"array<{CANDIDATE}>").alias("found"))
 
 
-def votes(span: Column, found: Column) -> dict[str, Column]:
-    """1 for personal, 0 for not, null to abstain, by labeler."""
+def votes(span: Column, sure: Column) -> dict[str, Column]:
+    """1 for personal, 0 for not, null to abstain, by labeler; ``sure`` holds the kinds of the text's strict spans."""
     value, kind = span["value"], span["kind"]
     return {
         "format": F.when(span["base"], 1).when(kind == "card", 0),
@@ -101,7 +113,7 @@ def votes(span: Column, found: Column) -> dict[str, Column]:
         .when(kind == "card", F.regexp_like(_digits(value), F.lit(ISSUERS)).cast("int")),
         "cue": F.when(F.regexp_like(span["before"], F.lit(CUES)), 1),
         "other": F.when(F.regexp_like(span["before"], F.lit(OTHER)), 0),
-        "company": F.when(F.exists(found, lambda x: x["base"] & (x["kind"] != kind)), 1),
+        "company": F.when(F.exists(sure, lambda other: other != kind), 1),
     }
 
 
@@ -159,9 +171,10 @@ def _table(values: dict[str, float]) -> Column:
 
 def find_personal_data(docs: DataFrame, least_probability: float = 0.95) -> DataFrame:
     """``doc_id, base, extra``: strict spans, and further spans that the classifier accepts."""
-    found = settle(candidates(docs))
-    each = (found.where(F.size("found") > 0).withColumn("span", F.explode("found"))
-            .select("span", *[v.alias(n) for n, v in votes(F.col("span"), F.col("found")).items()]))
+    sure = F.array_distinct(F.transform(F.filter("found", lambda s: s["base"]), lambda s: s["kind"]))
+    found = settle(candidates(docs).withColumn("sure", sure))
+    each = (found.select("sure", F.explode("found").alias("span"))
+            .select("span", *[v.alias(n) for n, v in votes(F.col("span"), F.col("sure")).items()]))
     kind = F.col("span")["kind"].alias("kind")
     chance = estimate_reliabilities(each.groupBy(kind, *VOTES).agg(F.count("*").alias("n")).collect())
     name = lambda *parts: F.concat_ws(" ", *[F.coalesce(p.cast("string"), F.lit("-")) for p in parts])

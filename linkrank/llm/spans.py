@@ -7,24 +7,49 @@ groups possessively (``++``), which keeps very long matches off the stack.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPAN = "struct<start:int,end:int,kind:string,value:string>"
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _block(items: Column) -> Column:
+    """How many items to take together, so that blocks and items in a block grow alike."""
+    return F.ceil(F.sqrt(F.greatest(F.size(items), F.lit(1)))).cast("int")
+
+
+def _sum(sizes: Column) -> Column:
+    return F.aggregate(sizes, F.lit(0), lambda done, size: done + size)
+
+
+def _starts(sizes: Column) -> Column:
+    """For each of the sizes, the sum of those before it.
+
+    Sums of blocks are kept, so that a text with very many matches isn't summed anew for each.
+    """
+    def within(block: Column) -> Column:
+        sums = F.transform(F.sequence(F.lit(0), F.size(sizes), block), lambda i: _sum(F.slice(sizes, i + 1, block)))
+        return let(let(sums, lambda s: F.transform(s, lambda _, i: _sum(F.slice(s, 1, i)))), lambda before: F.transform(
+            sizes, lambda _, i: before[F.floor(i / block).cast("int")] + _sum(
+                F.slice(sizes, (i - i % block + 1).cast("int"), i % block))))
+    return let(_block(sizes), within)
+
+
 def _located(kind: str, matches: Column, gaps: Column) -> Column:
     """Spans of matches that alternate with the gaps between them."""
     steps = F.zip_with(F.slice(gaps, 1, F.size(matches)), matches, lambda gap, match: F.struct(
         F.length(gap).alias("gap"), F.length(match).alias("size"), match.alias("value")))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
-    return F.aggregate(steps, begin, lambda done, step: F.struct(
-        (done["at"] + step["gap"] + step["size"]).alias("at"),
-        F.concat(done["found"], F.array(F.struct(
-            (done["at"] + step["gap"]).alias("start"),
-            (done["at"] + step["gap"] + step["size"]).alias("end"),
-            F.lit(kind).alias("kind"), step["value"].alias("value")))).alias("found")),
-        lambda done: done["found"])
+    return let(steps, lambda found: let(F.transform(found, lambda s: s["gap"] + s["size"]), lambda sizes: F.zip_with(
+        found, _starts(sizes), lambda s, at: F.struct(
+            (at + s["gap"]).alias("start"), (at + s["gap"] + s["size"]).alias("end"),
+            F.lit(kind).alias("kind"), s["value"].alias("value")))))
 
 
 def with_spans(df: DataFrame, text: str, patterns: dict[str, str], name: str) -> DataFrame:
@@ -47,8 +72,18 @@ def in_order(spans: Column, kinds: tuple[str, ...]) -> Column:
 
 
 def without_overlaps(extra: Column, base: Column) -> Column:
-    """The extra spans that touch no base span."""
-    return F.filter(extra, lambda e: ~F.exists(base, lambda b: (e["start"] < b["end"]) & (b["start"] < e["end"])))
+    """The extra spans that touch no base span. Base spans are looked up in blocks of neighbours."""
+    def blocks(spans: Column) -> Column:
+        return let(_block(spans), lambda size: F.transform(F.sequence(F.lit(0), F.size(spans), size), lambda i: let(
+            F.slice(spans, i + 1, size), lambda some: F.struct(
+                F.array_min(F.transform(some, lambda b: b["start"])).alias("start"),
+                F.array_max(F.transform(some, lambda b: b["end"])).alias("end"), some.alias("spans")))))
+
+    touch = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    places = F.array_sort(F.transform(base, lambda b: F.struct(b["start"].alias("start"), b["end"].alias("end"))))
+    return let(F.struct(extra.alias("extra"), let(places, blocks).alias("blocks")), lambda both: F.filter(
+        both["extra"], lambda e: ~F.exists(both["blocks"], lambda b: F.coalesce(
+            touch(e, b) & F.exists(b["spans"], lambda s: touch(e, s)), F.lit(False)))))
 
 
 def digest(base: Column, kinds: tuple[str, ...]) -> Column:
