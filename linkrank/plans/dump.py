@@ -197,17 +197,14 @@ def rank_damping_sweep(spark: SparkSession, base: str,
                        settings=((0.5, 0.5), (0.85, 0.15), (0.95, 0.05))) -> DataFrame:
     """``(damping, id, rank)``: the bag ranking at several (damping, reset) settings.
 
-    The settings are ranked side by side in one loop: each edge is repeated
-    once per setting, and the setting is part of the vertex key.
+    The settings are ranked side by side over one link table: a link carries one
+    message per round, with a share for each setting.
     """
-    e = raw_edges(spark, base)
-    choices = F.array(*[F.struct(F.lit(d).alias("damping"), F.lit(r).alias("reset"))
-                        for d, r in settings])
-    swept = e.select("line_id", "src", "dst", F.explode(choices).alias("s")).select(
-        "line_id", "src", "dst", F.col("s.damping").alias("damping"), F.col("s.reset").alias("reset"))
-    ranks = rank.pagerank(swept, by=("damping", "reset"), damping="damping", reset="reset",
-                          dedupe_on="line_id")
-    return ranks.select("damping", "id", "rank")
+    rules = [rank.Rule(damping, reset) for damping, reset in settings]
+    ranks = rank.pagerank_by_rules(raw_edges(spark, base), rules, dedupe_on="line_id")
+    each = F.array(*[F.struct(F.lit(rule.damping).alias("damping"), "id", F.col(f"rank.r{i}").alias("rank"))
+                     for i, rule in enumerate(rules)])
+    return ranks.select(F.inline(each))
 
 
 def rank_until_converged(spark: SparkSession, base: str) -> DataFrame:
