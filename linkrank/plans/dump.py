@@ -141,9 +141,9 @@ def rank_top3(spark: SparkSession, base: str) -> DataFrame:
 
 def rank_pagelink_only(spark: SparkSession, base: str) -> DataFrame:
     """Bag ranks of the graph of page-link statements only."""
-    st = triples.extract_statements(lines(spark, base), DROP)
-    links = st.where(F.col("predicate") == F.lit(text.PAGE_LINK_PREDICATE)).select("src", "dst")
-    return rank.pagerank(links)
+    st = triples.extract_statements(lines(spark, base), DROP, dedupe=False)
+    links = st.where(F.col("predicate") == F.lit(text.PAGE_LINK_PREDICATE)).select("line_id", "src", "dst")
+    return rank.pagerank(links, dedupe_on="line_id")
 
 
 def rank_redirects(spark: SparkSession, base: str) -> DataFrame:
