@@ -161,6 +161,9 @@ def rank_by_round(spark: SparkSession, base: str) -> DataFrame:
     return rank.pagerank_by_round(raw_edges(spark, base), dedupe_on="line_id")
 
 
+BAG_AND_SET = (rank.Rule(), rank.Rule(distinct=True))
+
+
 def vertex_survival_by_round(spark: SparkSession, base: str) -> DataFrame:
     """``(mode, round, vertices, total_rank, max_rank)`` for bag and set, rounds 0-10."""
     e = raw_edges(spark, base)
@@ -182,10 +185,9 @@ def vertex_survival_by_round(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rank_bag_vs_set(spark: SparkSession, base: str) -> DataFrame:
-    """``(id, rank_bag, rank_set, diff)`` over vertices ranked in either mode."""
-    bag = ranked(spark, base).withColumnRenamed("rank", "rank_bag")
-    st = ranked(spark, base, distinct=True).withColumnRenamed("rank", "rank_set")
-    return (bag.join(st, "id", "full_outer")
+    """``(id, rank_bag, rank_set, diff)``; both modes rank the same vertices."""
+    ranks = rank.pagerank_by_rules(raw_edges(spark, base), BAG_AND_SET, dedupe_on="line_id")
+    return (ranks.select("id", F.col("rank.r0").alias("rank_bag"), F.col("rank.r1").alias("rank_set"))
             .withColumn("diff", F.col("rank_bag") - F.col("rank_set")))
 
 
