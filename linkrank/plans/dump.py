@@ -166,16 +166,8 @@ BAG_AND_SET = (rank.Rule(), rank.Rule(distinct=True))
 
 def vertex_survival_by_round(spark: SparkSession, base: str) -> DataFrame:
     """``(mode, round, vertices, total_rank, max_rank)`` for bag and set, rounds 0-10."""
-    e = raw_edges(spark, base)
-    stats = []
-    for mode, distinct in (("bag", False), ("set", True)):
-        by_round = rank.pagerank_by_round(e, distinct=distinct, dedupe_on="line_id")
-        stats.append(by_round.groupBy("round")
-                     .agg(F.count(F.lit(1)).alias("vertices"),
-                          F.sum("rank").alias("total_rank"),
-                          F.max("rank").alias("max_rank"))
-                     .withColumn("mode", F.lit(mode)))
-    per_round = stats[0].unionByName(stats[1])
+    per_round = (rank.totals_by_round(raw_edges(spark, base), BAG_AND_SET, dedupe_on="line_id")
+                 .withColumn("mode", F.when(F.col("rule") == 0, "bag").otherwise("set")))
     grid = (spark.range(0, rank.ROUNDS + 1)
             .select(F.col("id").cast("int").alias("round"),
                     F.explode(F.array(F.lit("bag"), F.lit("set"))).alias("mode")))

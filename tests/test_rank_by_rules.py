@@ -39,7 +39,8 @@ def test_totals_of_every_round(spark, links):
         assert (found.vertices, found.total_rank, found.max_rank) == (r.n, pytest.approx(r.total), pytest.approx(r.top))
 
 
-@pytest.mark.parametrize("job", [dump.rank_damping_sweep, dump.rank_pagelink_only, dump.rank_bag_vs_set])
+@pytest.mark.parametrize("job", [dump.rank_damping_sweep, dump.rank_bag_vs_set, dump.vertex_survival_by_round,
+                                 dump.rank_pagelink_only])
 def test_one_link_table_of_single_lines(spark, tables, monkeypatch, job):
     prepared = []
     prepare = rank.prepare
