@@ -26,6 +26,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.operators.rank import materialize
 from linkrank.operators.spread import join_spread
 
 FEATURES = ["log_out_a", "log_in_a", "log_out_b", "log_in_b", "log_back", "reciprocity_a",
@@ -51,8 +52,9 @@ def _features(pairs: DataFrame, cands: DataFrame, categories: DataFrame) -> Data
     back = pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     recip = (pairs.join(back, ["src", "dst"], "left_semi").groupBy(F.col("src").alias("id"))
              .agg(F.count(F.lit(1)).alias("recip")))
-    deg = (out_deg.join(in_deg, "id", "full_outer").join(recip, "id", "left")
-           .join(categories, "id", "left").fillna(0, ["out_deg", "in_deg", "recip"]))
+    # Both ends of a candidate look up this table, and so does the choice of ends to spread.
+    deg = materialize(out_deg.join(in_deg, "id", "full_outer").join(recip, "id", "left")
+                      .join(categories, "id", "left").fillna(0, ["out_deg", "in_deg", "recip"]))
     named = lambda end: deg.select(F.col("id").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in deg.columns[1:]])
     # A candidate (a, b) reverses a link b -> a, so a is in as many as link to it and b in as many as it links to.
     uses = lambda end, n: deg.select(F.col("id").alias(end), F.col(n).alias("n"))
@@ -73,8 +75,8 @@ def _features(pairs: DataFrame, cands: DataFrame, categories: DataFrame) -> Data
 def reverse_links(links: DataFrame, categories: DataFrame, train_share: float = 0.8,
                   holdout_folds: int = 5) -> Predicted:
     """Score absent reverse links. ``links``: (src, dst, found_at); ``categories``: (id, category)."""
-    pairs_all = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"),
-                                                F.min("found_at").alias("first_found"))
+    pairs_all = materialize(links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"),
+                                                            F.min("found_at").alias("first_found")))
     cut = links.select(F.percentile_approx(F.unix_micros("found_at"), train_share, 10_000)).scalar()
     past = pairs_all.where(F.unix_micros("first_found") < cut).select("src", "dst", "n")
     later = pairs_all.select(F.col("src").alias("a"), F.col("dst").alias("b"))
@@ -82,6 +84,7 @@ def reverse_links(links: DataFrame, categories: DataFrame, train_share: float =
              .join(later.withColumn("label", F.lit(1.0)), ["a", "b"], "left")
              .fillna(0.0, ["label"])
              .withColumn("holdout", F.pmod(F.xxhash64("a", "b"), F.lit(holdout_folds)) == 0))
+    train = materialize(train)  # read by the model, its evaluation and the report
     model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"),
                              LogisticRegression(maxIter=50, regParam=1e-3)]).fit(
         train.where(~F.col("holdout")))
