@@ -103,10 +103,11 @@ def _trimmed(links: DataFrame) -> tuple[DataFrame, int]:
     return links, _ends(links).count()
 
 
-def largest_core(links: DataFrame, vertices: DataFrame, forth: RankGraph, back: RankGraph) -> DataFrame:
-    """``(id)``: the largest set of vertices that can all reach each other.
+def largest_core(links: DataFrame, vertices: DataFrame, forth: RankGraph,
+                 back: RankGraph) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The largest set of vertices that can all reach each other, all that it leads to, and all that leads to it.
 
-    Of equally large ones it is the one with the smallest id. ``links`` holds
+    Each is a table of ``id`` and includes the set. Of equally large sets it is the one with the smallest id. ``links`` holds
     distinct ``(src, dst)`` without self-loops, ``forth`` and ``back`` the same
     links prepared in both directions, ``vertices`` every integer ``id``.
     """
@@ -116,7 +117,7 @@ def largest_core(links: DataFrame, vertices: DataFrame, forth: RankGraph, back:
         links.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("m")), "id")
     busiest = materialize(degrees.orderBy(F.desc(F.col("n").cast("double") * F.col("m")), "id").limit(1).select("id"))
     if busiest.isEmpty():
-        return core
+        return core, core, core
     ahead, behind = reached(forth, busiest), reached(back, busiest)
     found = materialize(ahead.join(behind, "id"))
     n, smallest = found.agg(F.count(F.lit(1)), F.min("id")).first()
@@ -141,7 +142,9 @@ def largest_core(links: DataFrame, vertices: DataFrame, forth: RankGraph, back:
             size, least = best["n"], best["least"]
             core = materialize(parts.where(F.col("part") == best["part"]).join(members, "id").select("id"))
         rest, room = _trimmed(_within(rest, materialize(parts.join(members, "id", "left_anti"))))
-    return core
+    if core is found:  # a core leads to whatever any of its vertices leads to
+        return core, ahead, behind
+    return core, reached(forth, core), reached(back, core)
 
 
 def bow_tie(links: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -154,8 +157,7 @@ def bow_tie(links: DataFrame, vertices: DataFrame) -> DataFrame:
     links = materialize(links.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
     vertices = materialize(vertices.select("id").distinct())
     forth, back = (rank.prepare(way, distinct=True) for way in (links, _reversed(links)))
-    core = largest_core(links, vertices, forth, back)
-    out, into = reached(forth, core), reached(back, core)
+    core, out, into = largest_core(links, vertices, forth, back)
     both = rank.prepare(undirected(links), distinct=True)
     joined = reached(both, out.unionByName(into).distinct())
     for g in (forth, back, both):

@@ -83,3 +83,13 @@ def test_crawl(spark, tables, folder):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "src long, dst long")
     assert regions.bow_tie(empty, empty.selectExpr("src as id")).count() == 0
+
+
+def test_reach_of_the_busiest_core_is_searched_once(spark, monkeypatch):
+    """What the busiest vertex leads to is also what its core leads to."""
+    searches, search = [], regions.reached
+    monkeypatch.setattr(regions, "reached", lambda g, start: searches.append(g) or search(g, start))
+    links = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (2, 1), (4, 1), (3, 5), (4, 6), (7, 5)], "src long, dst long")
+    got = {r.id: r.region for r in regions.bow_tie(links, spark.range(1, 9)).collect()}
+    assert got == {1: "core", 2: "core", 3: "core", 4: "in", 5: "out", 6: "side", 7: "side", 8: "apart"}
+    assert len(searches) == 3
